@@ -243,3 +243,67 @@ def approx_risk_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     """Approximate deciles of the per-ID risk score within each level."""
     from .operators.risk import risk_score_quantiles
     return risk_score_quantiles(risk.risk_score(_credit(spark, data_dir)))
+
+
+# --- ingestion and incremental upkeep ----------------------------------------------
+
+def ingest_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted application rows; rejected ones go to a quarantine table."""
+    from .sources import split_applications, write_split
+    valid, invalid = split_applications(_apps(spark, data_dir))
+    run = new_run_dir(spark, "ingest-applications")
+    return write_split(valid, invalid, f"{run}/application_record", f"{run}/quarantine")
+
+
+def ingest_credit_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valid history rows; distinct invalid ones go to quarantine."""
+    from .sources import split_credit_records, write_split
+    valid, invalid = split_credit_records(_credit(spark, data_dir))
+    run = new_run_dir(spark, "ingest-credit")
+    return write_split(valid, invalid, f"{run}/credit_record", f"{run}/quarantine")
+
+
+def upsert_credit_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed merged into a fresh account-month table (latest report wins)."""
+    from .plans.incremental import upsert_credit_months as upsert
+    root = new_run_dir(spark, "credit-months")
+    return upsert(spark, root, _credit(spark, data_dir), batch_id="full-feed")
+
+
+def refresh_risk_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels as of 2027-01-01 refreshed with every row reported after it."""
+    from .plans.incremental import DEFAULT_CUTOFF, build_labels, refresh_labels
+    root = new_run_dir(spark, "risk-labels")
+    credit = _credit(spark, data_dir)
+    build_labels(spark, root, credit, DEFAULT_CUTOFF)
+    return refresh_labels(spark, root, credit)
+
+
+# --- streaming ------------------------------------------------------------------------
+
+def stream_ingest_credit_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the validating, de-duplicating feed ingest to the end of the input."""
+    from .sources.schemas import CREDIT_SCHEMA
+    from .streaming.feed import read_stream, start_ingest
+    run = new_run_dir(spark, "stream-ingest")
+    start_ingest(read_stream(spark, data_dir, "credit_record"), f"{run}/credit_record",
+                 f"{run}/quarantine", f"{run}/_checkpoint")
+    return spark.read.schema(CREDIT_SCHEMA).parquet(f"{run}/credit_record")
+
+
+def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the per-ID risk stream to the end of the input; the ID table."""
+    from .streaming.feed import read_risk_scores, read_stream, start_risk_scores
+    run = new_run_dir(spark, "stream-risk")
+    start_risk_scores(read_stream(spark, data_dir, "credit_record"), f"{run}/scores",
+                      f"{run}/_checkpoint")
+    return read_risk_scores(spark, f"{run}/scores")
+
+
+def stream_daily_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily feed monitor to the end of the input; the per-day table."""
+    from .streaming.feed import read_daily_counts, read_stream, start_daily_counts
+    run = new_run_dir(spark, "stream-daily")
+    start_daily_counts(read_stream(spark, data_dir, "credit_record"), f"{run}/daily",
+                       f"{run}/_checkpoint")
+    return read_daily_counts(spark, f"{run}/daily")

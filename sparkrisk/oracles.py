@@ -11,6 +11,7 @@ from __future__ import annotations
 from pathlib import Path
 
 SQL_DIRS = [Path(__file__).parent / "operators", Path(__file__).parent / "plans",
+            Path(__file__).parent / "sources",
             Path(__file__).parent / "streaming"]
 
 
