@@ -307,3 +307,234 @@ def stream_daily_feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     start_daily_counts(read_stream(spark, data_dir, "credit_record"), f"{run}/daily",
                        f"{run}/_checkpoint")
     return read_daily_counts(spark, f"{run}/daily")
+
+
+# --- imputation and encoding ------------------------------------------------------------
+
+def impute_occupation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled applications with null occupations filled by a decision tree."""
+    from .operators.pipeline import impute_occupation as fill
+    lab = _labelled(spark, data_dir)
+    return fill(lab).select(*lab.columns)
+
+
+def impute_days_employed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupation filled, then unknown employment days classified among observed values."""
+    from .operators.pipeline import impute_days_employed as fill_days
+    from .operators.pipeline import impute_occupation as fill
+    lab = _labelled(spark, data_dir)
+    return fill_days(fill(lab).persist()).select(*lab.columns)
+
+
+def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.pipeline import impute_missing_values as fill
+    lab = _labelled(spark, data_dir)
+    return fill(lab).select(*lab.columns)
+
+
+def impute_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ID and EXPERIENCE_LEVEL of every application, gaps filled by a decision tree."""
+    from .operators.pipeline import experience_imputer
+    derived = feat.engineer_features(_apps(spark, data_dir)).persist()
+    return experience_imputer(derived).transform(derived).select("ID", "EXPERIENCE_LEVEL")
+
+
+def _encoded(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+    from .plans.training import encode_labelled
+    _, feats = encode_labelled(_labelled_keyed(spark, data_dir), run)
+    return feats
+
+
+def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the feature encoder; write and return the 15 feature codes."""
+    feats = _encoded(spark, data_dir, new_run_dir(spark, "encode"))
+    return feats.select("ID", "risk_level", *FEATURES)
+
+
+# --- neighbours and resampling ------------------------------------------------------------
+
+def _neighbours(spark, data_dir, exact: bool) -> DataFrame:
+    from .operators.neighbours import nearest_neighbours
+    feats = _encoded(spark, data_dir, new_run_dir(spark, "neighbours"))
+    nn = nearest_neighbours(feats, FEATURES, 5, ["risk_level"], exact=exact)
+    ids = feats.select(F.col("row_key").alias("neighbour_key"), F.col("ID").alias("neighbour_ID"))
+    own = feats.select("row_key", "ID")
+    return (nn.join(own, "row_key").join(ids, "neighbour_key")
+            .select("row_key", "ID", "risk_level", "neighbour_rank", "neighbour_key",
+                    "neighbour_ID", "distance"))
+
+
+def same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact five nearest same-level rows of every encoded labelled row."""
+    return _neighbours(spark, data_dir, exact=True)
+
+
+def approx_same_class_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-pass approximate five nearest same-level rows (bounded candidates)."""
+    return _neighbours(spark, data_dir, exact=False)
+
+
+def smote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encoded rows plus synthetic rows growing every level to the largest."""
+    from .operators.resampling import smote as grow
+    from .plans.training import written
+    run = new_run_dir(spark, "smote")
+    feats = _encoded(spark, data_dir, run)
+    out = written(grow(feats.select("row_key", "risk_level", *FEATURES), FEATURES),
+                  f"{run}/smote")
+    return out.select("risk_level", "is_synthetic", *FEATURES)
+
+
+def edited_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oversampled rows kept by edited-nearest-neighbour cleaning (k = 3)."""
+    from .plans.training import resample, written
+    run = new_run_dir(spark, "enn")
+    out = written(resample(_encoded(spark, data_dir, run)), f"{run}/cleaned")
+    return out.select("risk_level", "is_synthetic", *FEATURES)
+
+
+def resample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Oversample, clean, then split 80/20 by level; rows with their test flag."""
+    from .plans.training import resample, written
+    run = new_run_dir(spark, "resample-split")
+    balanced = written(resample(_encoded(spark, data_dir, run)), f"{run}/resampled")
+    flagged = written(splitting.stratified_split(balanced, key_cols=["row_key"]), f"{run}/split")
+    return flagged.select("risk_level", "is_synthetic", "is_test", *FEATURES)
+
+
+# --- learners ------------------------------------------------------------------------------
+
+def _plain_split(spark, data_dir, run):
+    from .plans.training import written
+    feats = _encoded(spark, data_dir, run)
+    flagged = written(splitting.stratified_split(feats, key_cols=["row_key"]), f"{run}/split")
+    return flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
+
+
+def _learner_job(spark, data_dir, name: str) -> DataFrame:
+    from .operators.learners import fit_boosted_trees, fit_forest, fit_stumps
+    from .plans.training import written
+    run = new_run_dir(spark, name)
+    train, test = _plain_split(spark, data_dir, run)
+    fit = {"random_forest": lambda: fit_forest(train, FEATURES),
+           "adaboost": lambda: fit_stumps(train, FEATURES),
+           "gradient_boost": lambda: fit_boosted_trees(train, FEATURES)}[name]()
+    fit.save(f"{run}/model")
+    pred = written(fit.predict(test), f"{run}/predictions")
+    return pred.select("ID", "risk_level", "prediction", "p_high", "p_medium", "p_no_risk")
+
+
+def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-balanced forest (100 trees) trained on the split; test predictions."""
+    return _learner_job(spark, data_dir, "random_forest")
+
+
+def adaboost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted stumps (SAMME, up to 50) trained on the split; test predictions."""
+    return _learner_job(spark, data_dir, "adaboost")
+
+
+def gradient_boost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Softmax boosted trees (100 rounds, depth 6) on the split; test predictions."""
+    return _learner_job(spark, data_dir, "gradient_boost")
+
+
+def _resampled_split(spark, data_dir, run):
+    from .plans.training import resample, written
+    balanced = written(resample(_encoded(spark, data_dir, run)), f"{run}/resampled")
+    flagged = written(splitting.stratified_split(balanced, key_cols=["row_key"]), f"{run}/split")
+    return flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
+
+
+def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """RF, AdaBoost and XGBoost on the resampled split; test metrics per model."""
+    from .plans.training import RunSettings, evaluate, train_three, write_reports, written
+    run = new_run_dir(spark, "train-models")
+    train, test = _resampled_split(spark, data_dir, run)
+    models = train_three(train, test, run, RunSettings())
+    preds = {n: written(m.predict(test), f"{run}/predictions/{n}") for n, m in models.items()}
+    ev, summary = evaluate(preds)
+    write_reports(ev, run)
+    return written(summary, f"{run}/summary")
+
+
+def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random search (10 forest, 20 boosted-tree settings, 5 folds); refit best; test metrics."""
+    from .plans.training import RunSettings, evaluate, tune_two, written
+    run = new_run_dir(spark, "tune-models")
+    train, test = _resampled_split(spark, data_dir, run)
+    tuned, scores = tune_two(train, run, RunSettings())
+    preds = {n: written(m.predict(test), f"{run}/predictions/{n}") for n, m in tuned.items()}
+    _, summary = evaluate(preds)
+    best = scores.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("n_settings"),
+                                       F.max("mean_f1").alias("cv_f1"))
+    best = best.withColumn("model", F.concat(F.col("model"), F.lit("_Tuned")))
+    return summary.join(best, "model").select("model", "n_settings", "cv_f1", "f1_score",
+                                              "roc_auc")
+
+
+def random_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-fold weighted F1 of every drawn setting, ranked per learner."""
+    from .operators.tuning import draw_boost_settings, draw_forest_settings, random_search
+    from .plans.training import written
+    run = new_run_dir(spark, "search")
+    train, _ = _resampled_split(spark, data_dir, run)
+    folded = written(splitting.stratified_folds(train, key_cols=["row_key"]), f"{run}/folds")
+    rf = random_search("RF", folded, FEATURES, draw_forest_settings())
+    xgb = random_search("XGB", folded, FEATURES, draw_boost_settings())
+    return written(rf.unionByName(xgb), f"{run}/scores")
+
+
+def _tuned_forest(spark, data_dir, run):
+    """Encoder and forest tuned by the forest half of the random search."""
+    from .operators.learners import fit_forest
+    from .operators.tuning import draw_forest_settings, random_search
+    from .plans.training import written
+    train, test = _resampled_split(spark, data_dir, run)
+    folded = written(splitting.stratified_folds(train, key_cols=["row_key"]), f"{run}/folds")
+    settings = draw_forest_settings()
+    scores = written(random_search("RF", folded, FEATURES, settings), f"{run}/forest_scores")
+    best = settings[scores.where("rank = 1").first()["setting"] - 1]
+    model = fit_forest(train, FEATURES, best)
+    model.save(f"{run}/models/RF_Tuned")
+    return model
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importances of the tuned forest, bound to the 15 feature names."""
+    from .operators.forest import importances
+    run = new_run_dir(spark, "importance")
+    model = _tuned_forest(spark, data_dir, run)
+    return importances(model.model, FEATURES)
+
+
+def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save encoder and tuned forest, load them back, score valid requests."""
+    from .operators.learners import Fitted
+    from .operators.pipeline import FeatureEncoder
+    from .operators.scoring import score_requests
+    run = new_run_dir(spark, "score")
+    _tuned_forest(spark, data_dir, run)
+    encoder = FeatureEncoder.load(spark, f"{run}/encoder")
+    model = Fitted.load("forest", f"{run}/models/RF_Tuned", FEATURES)
+    scored, rejected = score_requests(read_table(spark, data_dir, "scoring_requests"),
+                                      _apps(spark, data_dir), encoder, model)
+    rejected.write.parquet(f"{run}/rejected")
+    out = write_table(scored, f"{run}/scored")
+    return out.select("REQUEST_ID", "ID", "risk_level", "p_high", "p_medium", "p_no_risk")
+
+
+def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run: five models compared by weighted F1 and ROC area."""
+    from .plans.training import train_and_report as run_all
+    run = new_run_dir(spark, "train-and-report")
+    apps = read_table_keyed(spark, data_dir, "application_record")
+    return run_all(spark, apps, _credit(spark, data_dir), run)["comparison"]
+
+
+def train_and_report_split_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run in leak-free order: split first, fit on the training part only."""
+    from .plans.training import train_and_report as run_all
+    run = new_run_dir(spark, "train-and-report-split-first")
+    apps = read_table_keyed(spark, data_dir, "application_record")
+    return run_all(spark, apps, _credit(spark, data_dir), run, split_first=True)["comparison"]

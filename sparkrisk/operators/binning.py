@@ -1,0 +1,83 @@
+"""Feature binning shared by the boosted learners.
+
+A feature with at most ``max_bins`` distinct values is cut at the midpoints
+between consecutive values, so every possible split is available; a feature
+with more values is cut at approximate quantiles. Bins are assigned with the
+JVM-side multi-column ``Bucketizer`` (binary search per value).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BINS = 256
+
+
+class Binner:
+    def __init__(self, features: list[str], thresholds: dict[str, list[float]]):
+        self.features = features
+        self.thresholds = thresholds
+
+    @classmethod
+    def fit(cls, df: DataFrame, features: list[str], max_bins: int = MAX_BINS,
+            relative_error: float = 1e-3) -> "Binner":
+        entries = ", ".join(f"'{f}', CAST(`{f}` AS DOUBLE)" for f in features)
+        long = df.selectExpr(f"stack({len(features)}, {entries}) AS (feature, value)") \
+                 .where(F.col("value").isNotNull())
+        counts = {r["feature"]: r["n"] for r in
+                  long.groupBy("feature").agg(F.countDistinct("value").alias("n")).collect()}
+        small = [f for f in features if counts.get(f, 0) <= max_bins]
+        large = [f for f in features if counts.get(f, 0) > max_bins]
+        thresholds: dict[str, list[float]] = {f: [] for f in features}
+        if small:
+            values: dict[str, list[float]] = {f: [] for f in small}
+            for r in (long.where(F.col("feature").isin(small)).distinct().collect()):
+                values[r["feature"]].append(r["value"])
+            for f, vs in values.items():
+                vs = sorted(vs)
+                thresholds[f] = [(a + b) / 2.0 for a, b in zip(vs, vs[1:])]
+        if large:
+            probs = [i / max_bins for i in range(1, max_bins)]
+            qs = df.approxQuantile(large, probs, relative_error)
+            for f, q in zip(large, qs):
+                thresholds[f] = sorted(set(q))
+        return cls(features, thresholds)
+
+    def bin_columns(self) -> list[str]:
+        return [f"__bin_{i}" for i in range(len(self.features))]
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        """Add integer bin columns ``__bin_<i>``; bin b holds values below
+        threshold b and at or above threshold b - 1."""
+        splits = []
+        for f in self.features:
+            t = self.thresholds[f]
+            inner = t if t else [0.0]
+            splits.append([float("-inf"), *inner, float("inf")])
+        tmp = [f"__bd_{i}" for i in range(len(self.features))]
+        b = Bucketizer(splitsArray=splits, inputCols=[f"__x_{i}" for i in range(len(self.features))],
+                       outputCols=tmp, handleInvalid="keep")
+        x = df.select("*", *[F.col(f).cast("double").alias(f"__x_{i}")
+                             for i, f in enumerate(self.features)])
+        out = b.transform(x)
+        return out.select(*df.columns, *[F.col(t).cast("int").alias(c)
+                                         for t, c in zip(tmp, self.bin_columns())])
+
+    def to_json(self) -> dict:
+        return {"features": self.features, "thresholds": self.thresholds}
+
+    @classmethod
+    def from_json(cls, d: dict) -> "Binner":
+        return cls(d["features"], {k: list(v) for k, v in d["thresholds"].items()})
+
+
+def save_json(spark, obj: dict, path: str) -> None:
+    spark.createDataFrame([(json.dumps(obj),)], "j string").coalesce(1).write.text(path)
+
+
+def load_json(spark, path: str) -> dict:
+    return json.loads("".join(r[0] for r in spark.read.text(path).collect()))

@@ -1,0 +1,421 @@
+"""Multiclass boosting on Spark: SAMME boosting of decision stumps and
+softmax gradient-boosted trees.
+
+Both learners work on binned features (:mod:`.binning`). Training is a loop of
+aggregations: every tree level is one ``groupBy`` over (class, node, feature,
+bin) that sums weights or gradients — partial aggregation keeps the shuffle at
+the size of the histogram, not the data. Split selection (prefix sums over
+bins, gains, best split per node) also runs in Spark; only the winning split of
+each node reaches the driver. Row state (margins) lives in a persisted
+DataFrame whose lineage is cut with ``checkpoint()`` every few rounds.
+
+Fitted models are small lists of splits and leaf values. They are applied with
+Spark expressions (stumps) or with vectorised NumPy over Arrow batches in
+``mapInPandas`` (deep tree ensembles), and saved as JSON.
+"""
+
+from __future__ import annotations
+
+import math
+import random
+import sys
+
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from ..session import checkpoint_root
+from .binning import Binner, load_json, save_json
+
+SEED = 42
+
+# The batch scorers below run on Python workers; shipping this module's
+# functions by value means workers need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+def _stack_features(df: DataFrame, n_features: int, keep: list[str]) -> DataFrame:
+    entries = ", ".join(f"{j}, `__bin_{j}`" for j in range(n_features))
+    return df.selectExpr(*[f"`{k}`" for k in keep],
+                         f"stack({n_features}, {entries}) AS (__j, __bin)")
+
+
+# ------------------------------------------------------------------------------------
+# SAMME boosting of stumps
+# ------------------------------------------------------------------------------------
+
+class StumpBoostModel:
+    def __init__(self, binner: Binner, n_classes: int, stumps: list[dict]):
+        self.binner = binner
+        self.n_classes = n_classes
+        self.stumps = stumps  # {"j", "b", "left", "right", "alpha"}
+
+    def _votes(self, df: DataFrame) -> list[Column]:
+        votes = [F.lit(0.0) for _ in range(self.n_classes)]
+        for s in self.stumps:
+            pred = F.when(F.col(f"__bin_{s['j']}") <= s["b"], s["left"]).otherwise(s["right"]) \
+                if s["j"] >= 0 else F.lit(s["left"])
+            for k in range(self.n_classes):
+                votes[k] = votes[k] + F.when(pred == k, F.lit(s["alpha"])).otherwise(0.0)
+        return votes
+
+    def predict_proba(self, df: DataFrame, prob_cols: list[str]) -> DataFrame:
+        """Adds one probability column per class: softmax of votes / total vote."""
+        binned = self.binner.transform(df)
+        total = sum(s["alpha"] for s in self.stumps) or 1.0
+        votes = self._votes(binned)
+        scaled = [v / F.lit(total) for v in votes]
+        mx = F.greatest(*scaled) if len(scaled) > 1 else scaled[0]
+        exps = [F.exp(v - mx) for v in scaled]
+        z = exps[0]
+        for e in exps[1:]:
+            z = z + e
+        return binned.select(*df.columns, *[(e / z).alias(c) for e, c in zip(exps, prob_cols)])
+
+    def save(self, spark, path: str) -> None:
+        save_json(spark, {"binner": self.binner.to_json(), "n_classes": self.n_classes,
+                          "stumps": self.stumps}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> "StumpBoostModel":
+        d = load_json(spark, path)
+        return cls(Binner.from_json(d["binner"]), d["n_classes"], d["stumps"])
+
+
+def fit_stump_boost(df: DataFrame, features: list[str], label: str, n_classes: int,
+                    rounds: int = 50, learning_rate: float = 1.0) -> StumpBoostModel:
+    """SAMME: vote ``a = lr * (ln((1-e)/e) + ln(K-1))``; misclassified rows'
+    weights times ``exp(a)``; stop at ``e = 0`` or ``e >= 1 - 1/K``."""
+    binner = Binner.fit(df, features)
+    nf = len(features)
+    data = binner.transform(df.select(*features, F.col(label).cast("int").alias("__y"))) \
+        .select("__y", *binner.bin_columns()).persist()
+    n_rows = data.count()
+    stumps: list[dict] = []
+    log_norm = 0.0
+    K = n_classes
+    for _ in range(rounds):
+        lw = F.lit(0.0)
+        for s in stumps:
+            pred = F.when(F.col(f"__bin_{s['j']}") <= s["b"], s["left"]).otherwise(s["right"]) \
+                if s["j"] >= 0 else F.lit(s["left"])
+            lw = lw + F.when(pred != F.col("__y"), F.lit(s["alpha"])).otherwise(0.0)
+        weighted = data.withColumn("__w", F.exp(lw - F.lit(log_norm)) / F.lit(float(n_rows)))
+        best = _best_stump(weighted, nf, K)
+        if best is None:
+            break
+        e = best["error"]
+        if e <= 0:
+            stumps.append({**best["stump"], "alpha": 1.0})
+            break
+        if e >= 1.0 - 1.0 / K:
+            if not stumps:
+                raise ValueError("the first stump is no better than chance")
+            break
+        alpha = learning_rate * (math.log((1 - e) / e) + math.log(K - 1))
+        stumps.append({**best["stump"], "alpha": alpha})
+        log_norm += math.log((1 - e) + e * math.exp(alpha))
+    data.unpersist()
+    return StumpBoostModel(binner, K, stumps)
+
+
+def _best_stump(weighted: DataFrame, nf: int, K: int) -> dict | None:
+    """Weighted-Gini best stump over all features and bins.
+
+    One aggregation gives the weighted class histogram per (feature, bin); it
+    has at most features x bins rows whatever the data size, so it is
+    collected and the split is chosen with NumPy prefix sums.
+    """
+    long = _stack_features(weighted, nf, ["__y", "__w"])
+    rows = long.groupBy("__j", "__bin").agg(
+        *[F.sum(F.when(F.col("__y") == k, F.col("__w")).otherwise(0.0)).alias(f"w{k}")
+          for k in range(K)],
+        F.count(F.lit(1)).alias("n")).collect()
+    if not rows:
+        return None
+    best = None
+    totals = None
+    for j in range(nf):
+        part = sorted((r for r in rows if r["__j"] == j), key=lambda r: r["__bin"])
+        if not part:
+            continue
+        w = np.array([[r[f"w{k}"] for k in range(K)] for r in part], dtype=float)
+        n = np.array([r["n"] for r in part])
+        tot = w.sum(axis=0)
+        if totals is None:
+            totals = tot
+        left = np.cumsum(w, axis=0)[:-1]
+        nl = np.cumsum(n)[:-1]
+        if len(left) == 0:
+            continue
+        right = tot - left
+        wl, wr = left.sum(axis=1), right.sum(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            imp = (wl - (left ** 2).sum(axis=1) / wl) + (wr - (right ** 2).sum(axis=1) / wr)
+        ok = (nl > 0) & (nl < n.sum()) & (wl > 0) & (wr > 0)
+        if not ok.any():
+            continue
+        imp = np.where(ok, imp, np.inf)
+        i = int(np.argmin(imp))
+        if best is None or imp[i] < best[0] - 1e-15:
+            best = (imp[i], j, int(part[i]["__bin"]), left[i], right[i])
+    if totals is None:
+        return None
+    W = float(totals.sum())
+    if W <= 0:
+        return None
+    if best is None:
+        c = int(np.argmax(totals))
+        return {"stump": {"j": -1, "b": 0, "left": c, "right": c}, "error": (W - totals[c]) / W}
+    _, j, b, left, right = best
+    cl, cr = int(np.argmax(left)), int(np.argmax(right))
+    err = (W - left[cl] - right[cr]) / W
+    return {"stump": {"j": j, "b": b, "left": cl, "right": cr}, "error": max(float(err), 0.0)}
+
+
+# ------------------------------------------------------------------------------------
+# Softmax gradient-boosted trees
+# ------------------------------------------------------------------------------------
+
+class TreeBoostModel:
+    """Trees per round and class: {"split": {node: [j, b]}, "leaf": {node: value}}."""
+
+    def __init__(self, binner: Binner, n_classes: int, rounds: list[list[dict]]):
+        self.binner = binner
+        self.n_classes = n_classes
+        self.rounds = rounds
+
+    def _arrays(self):
+        """Flatten trees into per-class lists of (split dict, leaf dict)."""
+        return [[(({int(k): v for k, v in t["split"].items()}),
+                  ({int(k): v for k, v in t["leaf"].items()})) for t in rnd]
+                for rnd in self.rounds]
+
+    def predict_proba(self, df: DataFrame, prob_cols: list[str]) -> DataFrame:
+        binned = self.binner.transform(df)
+        bins = self.binner.bin_columns()
+        trees = self._arrays()
+        K = self.n_classes
+        out_schema = T.StructType(list(binned.schema.fields)
+                                  + [T.StructField(c, T.DoubleType()) for c in prob_cols])
+
+        def score(batches):
+            for pdf in batches:
+                x = pdf[bins].to_numpy(dtype=np.int64)
+                margin = np.zeros((len(pdf), K))
+                for rnd in trees:
+                    for c, (split, leaf) in enumerate(rnd):
+                        margin[:, c] += _tree_values(x, split, leaf)
+                margin -= margin.max(axis=1, keepdims=True)
+                p = np.exp(margin)
+                p /= p.sum(axis=1, keepdims=True)
+                for c, name in enumerate(prob_cols):
+                    pdf[name] = p[:, c]
+                yield pdf
+
+        return binned.mapInPandas(score, out_schema).select(*df.columns, *prob_cols)
+
+    def save(self, spark, path: str) -> None:
+        save_json(spark, {"binner": self.binner.to_json(), "n_classes": self.n_classes,
+                          "rounds": self.rounds}, path)
+
+    @classmethod
+    def load(cls, spark, path: str) -> "TreeBoostModel":
+        d = load_json(spark, path)
+        return cls(Binner.from_json(d["binner"]), d["n_classes"], d["rounds"])
+
+
+def _tree_values(x: np.ndarray, split: dict, leaf: dict) -> np.ndarray:
+    """Leaf value of every row: a vectorised walk down a heap-numbered tree."""
+    size = max([*split, *leaf, 0]) + 1
+    feat = np.full(size, -1, dtype=np.int64)
+    thr = np.zeros(size, dtype=np.int64)
+    val = np.zeros(size)
+    for n, (j, b) in split.items():
+        feat[n], thr[n] = j, b
+    for n, v in leaf.items():
+        val[n] = v
+    node = np.zeros(len(x), dtype=np.int64)
+    rows = np.arange(len(x))
+    while True:
+        f = feat[node]
+        internal = f >= 0
+        if not internal.any():
+            return val[node]
+        go_right = x[rows, np.where(internal, f, 0)] > thr[node]
+        node = np.where(internal, 2 * node + 1 + go_right, node)
+
+
+def fit_tree_boost(df: DataFrame, features: list[str], label: str, n_classes: int,
+                   rounds: int = 100, max_depth: int = 6, learning_rate: float = 0.3,
+                   reg_lambda: float = 1.0, gamma: float = 0.0, min_child_weight: float = 1.0,
+                   subsample: float = 1.0, colsample: float = 1.0, seed: int = SEED,
+                   key: str | None = None, checkpoint_every: int = 10) -> TreeBoostModel:
+    """Softmax boosting: per round one regression tree per class grown level by
+    level on g = p - y, h = 2p(1 - p); leaf = -G/(H + lambda) * rate; a split
+    needs gain > gamma and child hessian >= min_child_weight on both sides."""
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    K, nf = n_classes, len(features)
+    binner = Binner.fit(df, features)
+    keep = [key] if key else []
+    base = binner.transform(df.select(*keep, *features, F.col(label).cast("int").alias("__y")))
+    cur = base.select(*keep, "__y", *binner.bin_columns(),
+                      *[F.lit(0.0).alias(f"__m{c}") for c in range(K)])
+    cur = cur.persist()
+    cur.count()
+    rng = random.Random(seed)
+    model_rounds: list[list[dict]] = []
+    for r in range(rounds):
+        m = [F.col(f"__m{c}") for c in range(K)]
+        mx = F.greatest(*m)
+        z = sum(F.exp(mc - mx) for mc in m)
+        p = [F.exp(mc - mx) / z for mc in m]
+        with_gh = cur.select("*", *[(p[c] - (F.col("__y") == c).cast("double")).alias(f"__g{c}")
+                                    for c in range(K)],
+                             *[F.greatest(2.0 * p[c] * (1.0 - p[c]), F.lit(1e-16)).alias(f"__h{c}")
+                               for c in range(K)])
+        if subsample < 1.0 and key:
+            draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(r), F.col(key)), 11) \
+                .cast("double") / float(1 << 53)
+            with_gh = with_gh.where(draw < subsample)
+        allowed = [sorted(rng.sample(range(nf), max(1, int(colsample * nf))))
+                   if colsample < 1.0 else list(range(nf)) for _ in range(K)]
+        trees = _grow_round(with_gh, nf, K, max_depth, learning_rate, reg_lambda, gamma,
+                            min_child_weight, allowed)
+        model_rounds.append(trees)
+        # Add this round's leaf values to the margins.
+        upd = cur
+        node_cols = []
+        for c, t in enumerate(trees):
+            upd, ncol = _assign_nodes(upd, t["split"], max_depth, f"__n{c}")
+            node_cols.append(ncol)
+        new_m = []
+        for c, t in enumerate(trees):
+            val = F.lit(0.0)
+            for nid, v in t["leaf"].items():
+                val = F.when(F.col(node_cols[c]) == int(nid), F.lit(v)).otherwise(val)
+            new_m.append((F.col(f"__m{c}") + val).alias(f"__m{c}"))
+        nxt = upd.select(*keep, "__y", *binner.bin_columns(), *new_m)
+        if (r + 1) % checkpoint_every == 0:
+            nxt = nxt.checkpoint(eager=True)
+        else:
+            nxt = nxt.persist()
+            nxt.count()
+        cur.unpersist()
+        cur = nxt
+    cur.unpersist()
+    return TreeBoostModel(binner, K, model_rounds)
+
+
+def _assign_nodes(df: DataFrame, split: dict, max_depth: int, name: str):
+    """Add column ``name``: the heap id of the node each row reaches."""
+    out = df.withColumn(name, F.lit(0).cast("long"))
+    for level in range(max_depth):
+        ids = [int(n) for n in split if (2 ** level - 1) <= int(n) <= (2 ** (level + 1) - 2)]
+        if not ids:
+            break
+        expr = F.col(name)
+        for nid in ids:
+            j, b = split[nid] if nid in split else split[str(nid)]
+            expr = F.when(F.col(name) == nid,
+                          F.lit(2 * nid + 1) + (F.col(f"__bin_{j}") > b).cast("long")).otherwise(expr)
+        out = out.withColumn(name, expr)
+    return out, name
+
+
+def _grow_round(df: DataFrame, nf: int, K: int, max_depth: int, lr: float, lam: float,
+                gamma: float, mcw: float, allowed: list[list[int]]) -> list[dict]:
+    """Grow one tree per class, level by level; one aggregation per level."""
+    trees = [{"split": {}, "leaf": {}} for _ in range(K)]
+    active = [{0} for _ in range(K)]
+    cur = df.select("*", *[F.lit(0).cast("long").alias(f"__n{c}") for c in range(K)])
+    for level in range(max_depth + 1):
+        if not any(active):
+            break
+        entries = []
+        for c in range(K):
+            if not active[c]:
+                continue
+            for j in allowed[c]:
+                entries.append(f"{c}, `__n{c}`, {j}, `__bin_{j}`, `__g{c}`, `__h{c}`")
+        long = cur.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) "
+                              "AS (__c, __node, __j, __bin, __g, __h)")
+        keep = None
+        for c in range(K):
+            if active[c]:
+                cond = (F.col("__c") == c) & F.col("__node").isin(sorted(active[c]))
+                keep = cond if keep is None else (keep | cond)
+        hist = long.where(keep).groupBy("__c", "__node", "__j", "__bin").agg(
+            F.sum("__g").alias("G"), F.sum("__h").alias("H")).toPandas()
+        winners = _best_splits(hist, lam, gamma, mcw, final=level == max_depth)
+        next_active = [set() for _ in range(K)]
+        for w in winners:
+            c, nid = int(w["__c"]), int(w["__node"])
+            G, H = float(w["Gt"]), float(w["Ht"])
+            if w["gain"] is None or level == max_depth:
+                trees[c]["leaf"][nid] = -G / (H + lam) * lr
+                continue
+            j, b = int(w["__j"]), int(w["__bin"])
+            trees[c]["split"][nid] = [j, b]
+            left, right = 2 * nid + 1, 2 * nid + 2
+            GL, HL = float(w["GL"]), float(w["HL"])
+            GR, HR = G - GL, H - HL
+            if level + 1 == max_depth:
+                trees[c]["leaf"][left] = -GL / (HL + lam) * lr
+                trees[c]["leaf"][right] = -GR / (HR + lam) * lr
+            else:
+                next_active[c] |= {left, right}
+        if level + 1 >= max_depth:
+            break
+        active = next_active
+        for c in range(K):
+            if active[c]:
+                cur, _ = _step_nodes(cur, trees[c]["split"], level, f"__n{c}")
+    return [{"split": {str(k): v for k, v in t["split"].items()},
+             "leaf": {str(k): v for k, v in t["leaf"].items()}} for t in trees]
+
+
+def _step_nodes(df: DataFrame, split: dict, level: int, name: str):
+    ids = [n for n in split if (2 ** level - 1) <= n <= (2 ** (level + 1) - 2)]
+    expr = F.col(name)
+    for nid in ids:
+        j, b = split[nid]
+        expr = F.when(F.col(name) == nid,
+                      F.lit(2 * nid + 1) + (F.col(f"__bin_{j}") > b).cast("long")).otherwise(expr)
+    return df.withColumn(name, expr), name
+
+
+def _best_splits(hist, lam: float, gamma: float, mcw: float, final: bool) -> list[dict]:
+    """Per (class, node): totals and the best valid split (gain None if none).
+
+    ``hist`` is the collected level histogram (class, node, feature, bin, G,
+    H); its size is bounded by nodes x features x bins. Ties in gain go to the
+    smaller feature index, then the smaller bin.
+    """
+    if len(hist) == 0:
+        return []
+    h = hist.sort_values(["__c", "__node", "__j", "__bin"]).reset_index(drop=True)
+    g = h.groupby(["__c", "__node", "__j"], sort=False)
+    h["GL"] = g["G"].cumsum()
+    h["HL"] = g["H"].cumsum()
+    h["Gt"] = g["G"].transform("sum")
+    h["Ht"] = g["H"].transform("sum")
+    GR, HR = h["Gt"] - h["GL"], h["Ht"] - h["HL"]
+    gain = 0.5 * (h["GL"] ** 2 / (h["HL"] + lam) + GR ** 2 / (HR + lam)
+                  - h["Gt"] ** 2 / (h["Ht"] + lam)) - gamma
+    valid = (h["HL"] >= mcw) & (HR >= mcw) & (gain > 1e-12)
+    h["gain"] = gain.where(valid & (not final), np.nan)
+    out = []
+    for (c, node), part in h.groupby(["__c", "__node"], sort=True):
+        first = part.iloc[0]
+        row = {"__c": c, "__node": node, "Gt": first["Gt"], "Ht": first["Ht"], "gain": None}
+        if part["gain"].notna().any():
+            best = part.loc[part["gain"].idxmax()]
+            row.update({"gain": float(best["gain"]), "__j": int(best["__j"]),
+                        "__bin": int(best["__bin"]), "GL": float(best["GL"]),
+                        "HL": float(best["HL"])})
+        out.append(row)
+    return out

@@ -7,9 +7,11 @@ before 'a' and spelling variants stay separate). Ranks are computed with
 range-partitioned buckets (see :mod:`.ranking`), so a vocabulary that grows
 with the data is never sorted in one task.
 
-Applying a vocabulary is a lookup join per column. The fitted vocabulary sizes
-are known, so a column's lookup is broadcast only when its size is below
-``broadcast_limit``; larger ones fall back to a shuffle join.
+Applying a vocabulary needs each column's value -> code lookup. The fitted
+vocabulary sizes are known at fit time: a column with at most
+``literal_limit`` values is held on the driver like any fitted model parameter
+and applied as a map literal (no join); a larger one is joined, broadcast only
+when its size is below ``broadcast_limit``, otherwise by a shuffle join.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import types as T
 from .ranking import dense_rank_values
 
 BROADCAST_LIMIT = 1_000_000
+LITERAL_LIMIT = 20_000
 
 
 def _is_text(df: DataFrame, col: str) -> bool:
@@ -69,25 +72,75 @@ class OrdinalEncoderModel:
 
     def __init__(self, columns: list[str], vocab: DataFrame, had_null: dict[str, bool],
                  sizes: dict[str, int], text_columns: list[str],
-                 broadcast_limit: int = BROADCAST_LIMIT):
+                 broadcast_limit: int = BROADCAST_LIMIT, literal_limit: int = LITERAL_LIMIT):
         self.columns = columns
         self.vocab = vocab
         self.had_null = had_null
         self.sizes = sizes
         self.text_columns = text_columns
         self.broadcast_limit = broadcast_limit
+        self.literal_limit = literal_limit
+        self._literals: dict[str, tuple[list, list]] | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: list[str],
-            broadcast_limit: int = BROADCAST_LIMIT) -> "OrdinalEncoderModel":
-        vocab = fit_vocabulary(df, columns).select("feature", "nval", "sval", "code")
-        # Per-column vocabulary sizes and null presence: one small aggregate.
-        nulls = df.agg(*[F.max(F.col(c).isNull().cast("int")).alias(c) for c in columns]).first()
-        sizes = {r["feature"]: r["n"] for r in
-                 vocab.groupBy("feature").agg(F.count(F.lit(1)).alias("n")).collect()}
+    def fit(cls, df: DataFrame, columns: list[str], broadcast_limit: int = BROADCAST_LIMIT,
+            literal_limit: int = LITERAL_LIMIT) -> "OrdinalEncoderModel":
+        spark = df.sparkSession
+        long = to_value_long(df, columns)
+        is_null = F.col("nval").isNull() & F.col("sval").isNull()
+        # One aggregate: distinct non-null values and null presence per column.
+        stats = {r["feature"]: (int(r["n"]), bool(r["has_null"])) for r in
+                 long.groupBy("feature").agg(
+                     F.countDistinct(F.when(~is_null, F.struct("nval", "sval"))).alias("n"),
+                     F.max(is_null.cast("int")).alias("has_null")).collect()}
+        sizes = {c: stats.get(c, (0, False))[0] for c in columns}
+        had_null = {c: stats.get(c, (0, False))[1] for c in columns}
         text = [c for c in columns if _is_text(df, c)]
-        return cls(columns, vocab, {c: bool(nulls[c]) for c in columns},
-                   {c: int(sizes.get(c, 0)) for c in columns}, text, broadcast_limit)
+        small = [c for c in columns if sizes[c] <= literal_limit]
+        large = [c for c in columns if sizes[c] > literal_limit]
+        schema = "feature string, nval double, sval string, code int"
+        parts = []
+        if small:
+            # Bounded vocabularies: collect the distinct values and rank them here
+            # (strings sort by code point in Python and in Spark alike).
+            rows = (long.where(F.col("feature").isin(small) & ~is_null)
+                    .select("feature", "nval", "sval").distinct().collect())
+            by_col: dict[str, list] = {}
+            for r in rows:
+                by_col.setdefault(r["feature"], []).append(r)
+            local = []
+            for c, values in by_col.items():
+                key = (lambda r: r["sval"]) if c in text else (lambda r: r["nval"])
+                for code, r in enumerate(sorted(values, key=key)):
+                    local.append((c, r["nval"], r["sval"], code))
+            parts.append(spark.createDataFrame(local, schema))
+        if large:
+            ranked = fit_vocabulary(df, large).select("feature", "nval", "sval", "code")
+            parts.append(ranked)
+        vocab = parts[0] if parts else spark.createDataFrame([], schema)
+        for p in parts[1:]:
+            vocab = vocab.unionByName(p)
+        model = cls(columns, vocab.persist(), had_null, sizes, text, broadcast_limit,
+                    literal_limit)
+        if small:
+            model._literals = {c: ([], []) for c in small}
+            for c, nv, sv, code in sorted(local, key=lambda t: (t[0], t[3])):
+                model._literals[c][0].append(sv if c in text else nv)
+                model._literals[c][1].append(code)
+        return model
+
+    def literals(self) -> dict[str, tuple[list, list]]:
+        """value and code lists of the columns small enough to inline."""
+        if self._literals is None:
+            small = [c for c in self.columns if self.sizes.get(c, 0) <= self.literal_limit]
+            self._literals = {c: ([], []) for c in small}
+            if small:
+                rows = self.vocab.where(F.col("feature").isin(small)).collect()
+                for r in sorted(rows, key=lambda r: (r["feature"], r["code"])):
+                    value = r["sval"] if r["feature"] in self.text_columns else r["nval"]
+                    self._literals[r["feature"]][0].append(value)
+                    self._literals[r["feature"]][1].append(int(r["code"]))
+        return self._literals
 
     def _lookup(self, col: str) -> DataFrame:
         value = "sval" if col in self.text_columns else "nval"
@@ -98,17 +151,26 @@ class OrdinalEncoderModel:
     def _null_code(self, col: str):
         return F.lit(None).cast("int") if self.had_null[col] else F.lit(-1)
 
-    def transform(self, df: DataFrame, output_type: str = "double") -> DataFrame:
-        """Replace each encoded column by its code, in place."""
+    def transform(self, df: DataFrame, output_type: str = "double", prefix: str = "") -> DataFrame:
+        """Replace each encoded column by its code, in place; with ``prefix`` the
+        codes are added as ``<prefix><column>`` and the originals kept."""
+        lits = self.literals()
         out = df
+        codes = {}
         for col in self.columns:
             value = F.col(col) if col in self.text_columns else F.col(col).cast("double")
-            lk = self._lookup(col)
-            out = out.join(lk, value == F.col(f"__v_{col}"), "left")
-            code = (F.when(F.col(col).isNull(), self._null_code(col))
-                    .otherwise(F.coalesce(F.col(f"__c_{col}"), F.lit(-1))))
-            out = out.withColumn(col, code.cast(output_type)).drop(f"__v_{col}", f"__c_{col}")
-        return out.select(*df.columns)
+            if col in lits:
+                keys, vals = lits[col]
+                found = (F.try_element_at(F.map_from_arrays(F.lit(keys), F.lit(vals)), value)
+                         if keys else F.lit(None).cast("int"))
+            else:
+                out = out.join(self._lookup(col), value == F.col(f"__v_{col}"), "left")
+                found = F.col(f"__c_{col}")
+            codes[col] = (F.when(F.col(col).isNull(), self._null_code(col))
+                          .otherwise(F.coalesce(found, F.lit(-1))).cast(output_type))
+        if prefix:
+            return out.select(*df.columns, *[codes[c].alias(prefix + c) for c in self.columns])
+        return out.select(*[codes[c].alias(c) if c in codes else F.col(c) for c in df.columns])
 
     def transform_long(self, df: DataFrame, key: str) -> DataFrame:
         """(key, feature, code): one row per input row and encoded column."""
@@ -131,7 +193,8 @@ class OrdinalEncoderModel:
         spark = self.vocab.sparkSession
         self.vocab.write.parquet(f"{path}/vocabulary")
         meta = {"columns": self.columns, "had_null": self.had_null, "sizes": self.sizes,
-                "text_columns": self.text_columns, "broadcast_limit": self.broadcast_limit}
+                "text_columns": self.text_columns, "broadcast_limit": self.broadcast_limit,
+                "literal_limit": self.literal_limit}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.text(f"{path}/metadata")
 
@@ -139,5 +202,6 @@ class OrdinalEncoderModel:
     def load(cls, spark: SparkSession, path: str) -> "OrdinalEncoderModel":
         meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
         vocab = spark.read.parquet(f"{path}/vocabulary")
-        return cls(meta["columns"], vocab, meta["had_null"], meta["sizes"],
-                   meta["text_columns"], meta["broadcast_limit"])
+        return cls(meta["columns"], vocab.persist(), meta["had_null"], meta["sizes"],
+                   meta["text_columns"], meta["broadcast_limit"],
+                   meta.get("literal_limit", LITERAL_LIMIT))

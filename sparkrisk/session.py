@@ -12,10 +12,16 @@ WAREHOUSE_CONF = "sparkrisk.warehouse"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "sparkrisk", extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with UTC time, AQE and the web UI off."""
+                  app_name: str = "sparkrisk", extra: dict | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
+    """Create (or reuse) a session with UTC time, AQE and the web UI off.
+
+    ``driver_memory`` only matters in local mode, where the driver JVM also
+    runs the tasks.
+    """
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -49,12 +49,14 @@ def with_row_key(df: DataFrame) -> DataFrame:
 
     It is built from the file and the row's position inside it, so it survives
     recomputation after a lost executor and tells exact repeats apart. Only
-    available directly on a file scan.
+    available directly on a file scan. ``copy`` is 0 for source rows; rows
+    synthesised from a source row carry its file and row with copy 1, 2, ...
     """
     return df.withColumn(
         "row_key",
         F.struct(F.xxhash64(F.col("_metadata.file_path")).alias("file"),
-                 F.col("_metadata.row_index").alias("row")),
+                 F.col("_metadata.row_index").alias("row"),
+                 F.lit(0).alias("copy")),
     )
 
 
