@@ -28,9 +28,9 @@ from .encoding import OrdinalEncoderModel
 
 SEED = 42
 MAX_DEPTH = 30            # the deepest tree MLlib grows
-MAX_BINS = 64
+MAX_BINS = 32
 MAX_DIRECT_CLASSES = 256
-TARGET_BUCKETS = 128
+TARGET_BUCKETS = 64
 
 
 def nominal_label(col: str, n_classes: int, name: str = "label"):
@@ -96,7 +96,7 @@ class TreeImputer:
                                       maxDepth=self.max_depth, maxBins=self.max_bins,
                                       minInstancesPerNode=1, minInfoGain=0.0,
                                       impurity="gini", seed=self.seed,
-                                      maxMemoryInMB=1024, cacheNodeIds=True,
+                                      maxMemoryInMB=2048, cacheNodeIds=True,
                                       leafCol="__leaf" if self.bucketed else "")
         self.tree = tree.fit(train)
         if self.bucketed:
