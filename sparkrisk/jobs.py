@@ -538,3 +538,20 @@ def train_and_report_split_first(spark: SparkSession, data_dir: str) -> DataFram
     run = new_run_dir(spark, "train-and-report-split-first")
     apps = read_table_keyed(spark, data_dir, "application_record")
     return run_all(spark, apps, _credit(spark, data_dir), run, split_first=True)["comparison"]
+
+
+def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save encoder and tuned forest, then score the request stream with
+    the loaded models until the end of the input."""
+    from .operators.learners import Fitted
+    from .operators.pipeline import FeatureEncoder
+    from .streaming.feed import read_stream
+    from .streaming.requests import read_scored, start_score_requests
+    run = new_run_dir(spark, "stream-score")
+    _tuned_forest(spark, data_dir, run)
+    encoder = FeatureEncoder.load(spark, f"{run}/encoder")
+    model = Fitted.load("forest", f"{run}/models/RF_Tuned", FEATURES)
+    start_score_requests(read_stream(spark, data_dir, "scoring_requests"),
+                         _apps(spark, data_dir), encoder, model, f"{run}/out",
+                         f"{run}/_checkpoint")
+    return read_scored(spark, f"{run}/out")

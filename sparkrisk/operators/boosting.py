@@ -16,6 +16,7 @@ Spark expressions (stumps) or with vectorised NumPy over Arrow batches in
 
 from __future__ import annotations
 
+import contextlib
 import math
 import random
 import sys
@@ -36,6 +37,33 @@ SEED = 42
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+# Below this many training rows a level's aggregation is dominated by fixed
+# per-job costs, so code generation (compiled anew for every level's plan) is
+# switched off while the learner runs.
+SMALL_INPUT_ROWS = 2_000_000
+
+
+@contextlib.contextmanager
+def level_job_settings(spark, n_rows: int):
+    """Session settings for the many small per-level aggregations, restored
+    afterwards: no adaptive re-planning (the histograms are small), and no
+    whole-stage code generation for small inputs."""
+    wanted = {"spark.sql.adaptive.enabled": "false"}
+    if n_rows < SMALL_INPUT_ROWS:
+        wanted["spark.sql.codegen.wholeStage"] = "false"
+    before = {k: spark.conf.get(k, None) for k in wanted}
+    for k, v in wanted.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def _stack_features(df: DataFrame, n_features: int, keep: list[str]) -> DataFrame:
     entries = ", ".join(f"{j}, `__bin_{j}`" for j in range(n_features))
     return df.selectExpr(*[f"`{k}`" for k in keep],
@@ -93,9 +121,16 @@ def fit_stump_boost(df: DataFrame, features: list[str], label: str, n_classes: i
     data = binner.transform(df.select(*features, F.col(label).cast("int").alias("__y"))) \
         .select("__y", *binner.bin_columns()).persist()
     n_rows = data.count()
+    with level_job_settings(df.sparkSession, n_rows):
+        stumps = _boost_stumps(data, nf, n_classes, n_rows, rounds, learning_rate)
+    data.unpersist()
+    return StumpBoostModel(binner, n_classes, stumps)
+
+
+def _boost_stumps(data: DataFrame, nf: int, K: int, n_rows: int, rounds: int,
+                  learning_rate: float) -> list[dict]:
     stumps: list[dict] = []
     log_norm = 0.0
-    K = n_classes
     for _ in range(rounds):
         lw = F.lit(0.0)
         for s in stumps:
@@ -117,8 +152,7 @@ def fit_stump_boost(df: DataFrame, features: list[str], label: str, n_classes: i
         alpha = learning_rate * (math.log((1 - e) / e) + math.log(K - 1))
         stumps.append({**best["stump"], "alpha": alpha})
         log_norm += math.log((1 - e) + e * math.exp(alpha))
-    data.unpersist()
-    return StumpBoostModel(binner, K, stumps)
+    return stumps
 
 
 def _best_stump(weighted: DataFrame, nf: int, K: int) -> dict | None:
@@ -265,7 +299,16 @@ def fit_tree_boost(df: DataFrame, features: list[str], label: str, n_classes: in
     cur = base.select(*keep, "__y", *binner.bin_columns(),
                       *[F.lit(0.0).alias(f"__m{c}") for c in range(K)])
     cur = cur.persist()
-    cur.count()
+    n_rows = cur.count()
+    with level_job_settings(spark, n_rows):
+        model_rounds = _boost_rounds(cur, keep, binner, K, nf, rounds, max_depth, learning_rate,
+                                     reg_lambda, gamma, min_child_weight, subsample, colsample,
+                                     seed, key, checkpoint_every)
+    return TreeBoostModel(binner, K, model_rounds)
+
+
+def _boost_rounds(cur, keep, binner, K, nf, rounds, max_depth, learning_rate, reg_lambda, gamma,
+                  min_child_weight, subsample, colsample, seed, key, checkpoint_every):
     rng = random.Random(seed)
     model_rounds: list[list[dict]] = []
     for r in range(rounds):
@@ -307,7 +350,7 @@ def fit_tree_boost(df: DataFrame, features: list[str], label: str, n_classes: in
         cur.unpersist()
         cur = nxt
     cur.unpersist()
-    return TreeBoostModel(binner, K, model_rounds)
+    return model_rounds
 
 
 def _assign_nodes(df: DataFrame, split: dict, max_depth: int, name: str):

@@ -88,3 +88,40 @@ def test_stump_boost_stops_on_perfect_stump(spark):
     df = spark.createDataFrame(rows, "x double, y int")
     m = boosting.fit_stump_boost(df, ["x"], "y", 2, rounds=20)
     assert len(m.stumps) == 1
+
+
+def test_streamed_scores_equal_batch_scores(spark, tmp_path):
+    """Scoring requests as a stream (files arriving one by one, with retries)
+    gives the batch result with the same encoder and model."""
+    import os
+    from sparkrisk.operators.learners import ForestParams, fit_forest
+    from sparkrisk.operators.pipeline import FeatureEncoder
+    from sparkrisk.operators.risk import label_applicants
+    from sparkrisk.operators.scoring import score_requests
+    from sparkrisk.sources import FEATURES, REQUEST_SCHEMA, read_table
+    from sparkrisk.streaming.requests import read_scored, start_score_requests
+    from tests.compare import data_dir
+    d = data_dir("sf0.001")
+    apps = read_table(spark, d, "application_record")
+    labelled = label_applicants(apps, read_table(spark, d, "credit_record")).persist()
+    filled = labelled.withColumn("OCCUPATION_TYPE", F.coalesce("OCCUPATION_TYPE", F.lit("x"))) \
+        .withColumn("DAYS_EMPLOYED", F.when(F.col("DAYS_EMPLOYED") <= 0, F.col("DAYS_EMPLOYED"))
+                    .otherwise(F.lit(-100)))
+    encoder = FeatureEncoder.fit(filled)
+    model = fit_forest(encoder.transform(filled, keep=["risk_level"]), FEATURES,
+                       ForestParams(num_trees=10), seed=3)
+    requests = read_table(spark, d, "scoring_requests")
+    batch, _ = score_requests(requests, apps, encoder, model)
+    src = str(tmp_path / "requests")
+    os.makedirs(src)
+    parts = requests.withColumn("p", F.pmod(F.col("REQUEST_ID"), F.lit(3)))
+    for p in (2, 0, 1):
+        parts.where(f"p = {p}").drop("p").coalesce(1).write.parquet(f"{src}/p{p}")
+    stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1) \
+        .option("recursiveFileLookup", "true").parquet(src)
+    out = str(tmp_path / "out")
+    start_score_requests(stream, apps, encoder, model, out, str(tmp_path / "ck"))
+    streamed = read_scored(spark, out)
+    cols = ["REQUEST_ID", "risk_level", "p_high"]
+    assert streamed.count() == batch.count()
+    assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
