@@ -27,18 +27,19 @@ def account_summary(credit: DataFrame) -> DataFrame:
     s = F.col("STATUS")
     overdue = F.coalesce(s.isin(OVERDUE_STATUSES), F.lit(False))
     # Two-level aggregation: first per (ID, month), which collapses repeats and
-    # a hot account's many rows per month, then per ID.
+    # a hot account's many rows per month, then per ID. The worst status is
+    # kept as its character code, so both levels stay hash aggregations.
     per_month = (credit.where(F.col("MONTHS_BALANCE") <= 0)
                  .groupBy("ID", "MONTHS_BALANCE")
                  .agg(F.count(F.lit(1)).alias("n"),
-                      F.max(F.when(overdue, s)).alias("worst"),
+                      F.max(F.when(overdue, F.ascii(s))).alias("worst"),
                       _count_if(~is_valid_status(s)).alias("bad")))
     return per_month.groupBy("ID").agg(
         F.min("MONTHS_BALANCE").alias("first_month"),
         F.max("MONTHS_BALANCE").alias("last_month"),
         F.sum("n").cast("long").alias("n_rows"),
         F.count(F.lit(1)).cast("long").alias("n_months"),
-        F.coalesce(F.max("worst"), F.lit("0")).alias("worst_status"),
+        F.coalesce(F.expr("chr(max(worst))"), F.lit("0")).alias("worst_status"),
         F.count("worst").cast("long").alias("n_overdue_months"),
         F.sum("bad").cast("long").alias("n_invalid_status"),
     )

@@ -31,9 +31,18 @@ def latest_per_month(credit: DataFrame) -> DataFrame:
     REPORTED_AT, ties to the greatest STATUS. A partial aggregation."""
     valid = credit.where((F.col("MONTHS_BALANCE") <= 0) & is_valid_status("STATUS")
                          & F.col("ID").isNotNull())
-    best = F.max(F.struct("REPORTED_AT", "STATUS")).alias("b")
-    return (valid.groupBy("ID", "MONTHS_BALANCE").agg(best)
-            .select("ID", "MONTHS_BALANCE", "b.STATUS", "b.REPORTED_AT"))
+    # (report time, status) packed into one long: micros * 256 + status char
+    # code. Valid codes are single characters, so the packed order is the
+    # (time, status) order and the choice is a plain hash-aggregated max.
+    missing = -(1 << 54)
+    micros = F.coalesce(F.unix_micros("REPORTED_AT"), F.lit(missing))
+    packed = F.shiftleft(micros, 8) + F.ascii("STATUS").cast("long")
+    best = valid.groupBy("ID", "MONTHS_BALANCE").agg(F.max(packed).alias("k"))
+    ts = F.shiftright(F.col("k"), 8)
+    return best.select(
+        "ID", "MONTHS_BALANCE",
+        F.expr("chr(CAST(k & 255 AS INT))").alias("STATUS"),
+        F.when(ts != missing, F.timestamp_micros(ts)).alias("REPORTED_AT"))
 
 
 def upsert_credit_months(spark: SparkSession, table_root: str, batch: DataFrame,
