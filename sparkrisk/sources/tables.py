@@ -35,7 +35,9 @@ def read_csv_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     even when every value looks like a digit.
     """
     schema = SCHEMAS[name]
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+           .csv(path))
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
