@@ -311,6 +311,7 @@ def _boost_rounds(cur, keep, binner, K, nf, rounds, max_depth, learning_rate, re
                   min_child_weight, subsample, colsample, seed, key, checkpoint_every):
     rng = random.Random(seed)
     model_rounds: list[list[dict]] = []
+    stale: list[DataFrame] = []
     for r in range(rounds):
         m = [F.col(f"__m{c}") for c in range(K)]
         mx = F.greatest(*m)
@@ -344,11 +345,18 @@ def _boost_rounds(cur, keep, binner, K, nf, rounds, max_depth, learning_rate, re
         nxt = upd.select(*keep, "__y", *binner.bin_columns(), *new_m)
         if (r + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
+            cur.unpersist()
         else:
+            # Cached lazily: the next round's first histogram job fills the
+            # cache, so the update costs no job of its own. The previous state
+            # is released once the new one has been computed.
             nxt = nxt.persist()
-            nxt.count()
-        cur.unpersist()
+            stale.append(cur)
+        if len(stale) > 1:
+            stale.pop(0).unpersist()
         cur = nxt
+    for old in stale:
+        old.unpersist()
     cur.unpersist()
     return model_rounds
 
