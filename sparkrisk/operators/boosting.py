@@ -17,6 +17,7 @@ Spark expressions (stumps) or with vectorised NumPy over Arrow batches in
 from __future__ import annotations
 
 import contextlib
+import json
 import math
 import random
 import sys
@@ -289,124 +290,150 @@ def fit_tree_boost(df: DataFrame, features: list[str], label: str, n_classes: in
                    key: str | None = None, checkpoint_every: int = 10) -> TreeBoostModel:
     """Softmax boosting: per round one regression tree per class grown level by
     level on g = p - y, h = 2p(1 - p); leaf = -G/(H + lambda) * rate; a split
-    needs gain > gamma and child hessian >= min_child_weight on both sides."""
+    needs gain > gamma and child hessian >= min_child_weight on both sides.
+
+    The trees being grown are passed to Spark as array literals (split feature,
+    split bin and leaf value per heap node), so every level's job has the same
+    plan shape and reuses compiled code; only the array contents change.
+    """
     spark = df.sparkSession
     checkpoint_root(spark)
     K, nf = n_classes, len(features)
     binner = Binner.fit(df, features)
     keep = [key] if key else []
     base = binner.transform(df.select(*keep, *features, F.col(label).cast("int").alias("__y")))
-    cur = base.select(*keep, "__y", *binner.bin_columns(),
+    cur = base.select(*keep, "__y", F.array(*binner.bin_columns()).alias("__bins"),
                       *[F.lit(0.0).alias(f"__m{c}") for c in range(K)])
     cur = cur.persist()
     n_rows = cur.count()
     with level_job_settings(spark, n_rows):
-        model_rounds = _boost_rounds(cur, keep, binner, K, nf, rounds, max_depth, learning_rate,
+        model_rounds = _boost_rounds(cur, keep, K, nf, rounds, max_depth, learning_rate,
                                      reg_lambda, gamma, min_child_weight, subsample, colsample,
                                      seed, key, checkpoint_every)
     return TreeBoostModel(binner, K, model_rounds)
 
 
-def _boost_rounds(cur, keep, binner, K, nf, rounds, max_depth, learning_rate, reg_lambda, gamma,
+def _heap_arrays(tree: dict, size: int):
+    """(split feature, split bin, leaf value) arrays indexed by heap node id."""
+    feat = [-1] * size
+    thr = [0] * size
+    leaf = [0.0] * size
+    for n, (j, b) in tree["split"].items():
+        feat[int(n)], thr[int(n)] = int(j), int(b)
+    for n, v in tree["leaf"].items():
+        leaf[int(n)] = float(v)
+    return feat, thr, leaf
+
+
+def _array_literal(values: list, element: str) -> Column:
+    """An array constant built from one JSON string (one call into the JVM;
+    the optimizer folds it into a literal)."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element}>")
+
+
+def _descend_expr(node: str, feat: Column, thr: Column) -> Column:
+    """The node id one level down (rows at leaves keep theirs)."""
+    n = F.col(node)
+    f = F.element_at(feat, n + 1)
+    right = (F.element_at(F.col("__bins"), f + 1) > F.element_at(thr, n + 1)).cast("int")
+    return F.when(f >= 0, n * 2 + 1 + right).otherwise(n)
+
+
+def _descended(state: DataFrame, trees: list[dict], size: int, K: int) -> DataFrame:
+    cols = {}
+    for c in range(K):
+        feat, thr, _ = _heap_arrays(trees[c], size)
+        cols[f"__n{c}"] = _descend_expr(f"__n{c}", _array_literal(feat, "int"),
+                                        _array_literal(thr, "int"))
+    return state.withColumns(cols)
+
+
+def _boost_rounds(cur, keep, K, nf, rounds, max_depth, learning_rate, reg_lambda, gamma,
                   min_child_weight, subsample, colsample, seed, key, checkpoint_every):
     rng = random.Random(seed)
+    size = 2 ** (max_depth + 1) - 1
     model_rounds: list[list[dict]] = []
-    stale: list[DataFrame] = []
+    held: list[DataFrame] = []
     for r in range(rounds):
         m = [F.col(f"__m{c}") for c in range(K)]
         mx = F.greatest(*m)
         z = sum(F.exp(mc - mx) for mc in m)
         p = [F.exp(mc - mx) / z for mc in m]
-        with_gh = cur.select("*", *[(p[c] - (F.col("__y") == c).cast("double")).alias(f"__g{c}")
-                                    for c in range(K)],
-                             *[F.greatest(2.0 * p[c] * (1.0 - p[c]), F.lit(1e-16)).alias(f"__h{c}")
-                               for c in range(K)])
+        sampled = F.lit(True)
         if subsample < 1.0 and key:
             draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(r), F.col(key)), 11) \
                 .cast("double") / float(1 << 53)
-            with_gh = with_gh.where(draw < subsample)
+            sampled = draw < subsample
+        state = cur.select(*keep, "__y", "__bins", *[f"__m{c}" for c in range(K)],
+                           sampled.alias("__in"),
+                           *[(p[c] - (F.col("__y") == c).cast("double")).alias(f"__g{c}")
+                             for c in range(K)],
+                           *[F.greatest(2.0 * p[c] * (1.0 - p[c]), F.lit(1e-16)).alias(f"__h{c}")
+                             for c in range(K)],
+                           *[F.lit(0).alias(f"__n{c}") for c in range(K)]).persist()
         allowed = [sorted(rng.sample(range(nf), max(1, int(colsample * nf))))
                    if colsample < 1.0 else list(range(nf)) for _ in range(K)]
-        trees = _grow_round(with_gh, nf, K, max_depth, learning_rate, reg_lambda, gamma,
-                            min_child_weight, allowed)
+        trees, final, states = _grow_round(state, nf, K, max_depth, learning_rate, reg_lambda,
+                                           gamma, min_child_weight, allowed, size)
         model_rounds.append(trees)
-        # Add this round's leaf values to the margins.
-        upd = cur
-        node_cols = []
-        for c, t in enumerate(trees):
-            upd, ncol = _assign_nodes(upd, t["split"], max_depth, f"__n{c}")
-            node_cols.append(ncol)
         new_m = []
-        for c, t in enumerate(trees):
-            val = F.lit(0.0)
-            for nid, v in t["leaf"].items():
-                val = F.when(F.col(node_cols[c]) == int(nid), F.lit(v)).otherwise(val)
-            new_m.append((F.col(f"__m{c}") + val).alias(f"__m{c}"))
-        nxt = upd.select(*keep, "__y", *binner.bin_columns(), *new_m)
+        for c in range(K):
+            _, _, leaf = _heap_arrays(trees[c], size)
+            new_m.append((F.col(f"__m{c}") + F.element_at(_array_literal(leaf, "double"),
+                                                           F.col(f"__n{c}") + 1))
+                         .alias(f"__m{c}"))
+        nxt = final.select(*keep, "__y", "__bins", *new_m)
         if (r + 1) % checkpoint_every == 0:
             nxt = nxt.checkpoint(eager=True)
-            cur.unpersist()
         else:
-            # Cached lazily: the next round's first histogram job fills the
-            # cache, so the update costs no job of its own. The previous state
-            # is released once the new one has been computed.
+            # Cached lazily: the next round's first level job fills it.
             nxt = nxt.persist()
-            stale.append(cur)
-        if len(stale) > 1:
-            stale.pop(0).unpersist()
+        # Tables of the previous round are released once this one no longer
+        # needs them; those of this round once the next round has started.
+        for old in held:
+            old.unpersist()
+        held = [cur, *states]
         cur = nxt
-    for old in stale:
+    for old in held:
         old.unpersist()
     cur.unpersist()
     return model_rounds
 
 
-def _assign_nodes(df: DataFrame, split: dict, max_depth: int, name: str):
-    """Add column ``name``: the heap id of the node each row reaches."""
-    out = df.withColumn(name, F.lit(0).cast("long"))
-    for level in range(max_depth):
-        ids = [int(n) for n in split if (2 ** level - 1) <= int(n) <= (2 ** (level + 1) - 2)]
-        if not ids:
-            break
-        expr = F.col(name)
-        for nid in ids:
-            j, b = split[nid] if nid in split else split[str(nid)]
-            expr = F.when(F.col(name) == nid,
-                          F.lit(2 * nid + 1) + (F.col(f"__bin_{j}") > b).cast("long")).otherwise(expr)
-        out = out.withColumn(name, expr)
-    return out, name
-
-
-def _grow_round(df: DataFrame, nf: int, K: int, max_depth: int, lr: float, lam: float,
-                gamma: float, mcw: float, allowed: list[list[int]]) -> list[dict]:
-    """Grow one tree per class, level by level; one aggregation per level."""
+def _grow_round(state: DataFrame, nf: int, K: int, max_depth: int, lr: float, lam: float,
+                gamma: float, mcw: float, allowed: list[list[int]], size: int):
+    """Grow one tree per class, level by level: one aggregation per level over
+    a cached state whose node ids move down one level per step.
+
+    Returns the trees, the state with every row at its leaf, and the cached
+    intermediate states (to be released by the caller)."""
     trees = [{"split": {}, "leaf": {}} for _ in range(K)]
     active = [{0} for _ in range(K)]
-    cur = df.select("*", *[F.lit(0).cast("long").alias(f"__n{c}") for c in range(K)])
-    for level in range(max_depth + 1):
+    entries = []
+    for c in range(K):
+        for j in allowed[c]:
+            entries.append(f"{c}, `__n{c}`, {j}, element_at(`__bins`, {j + 1}), "
+                           f"`__g{c}`, `__h{c}`")
+    states = [state]
+    for level in range(max_depth):
         if not any(active):
             break
-        entries = []
-        for c in range(K):
-            if not active[c]:
-                continue
-            for j in allowed[c]:
-                entries.append(f"{c}, `__n{c}`, {j}, `__bin_{j}`, `__g{c}`, `__h{c}`")
-        long = cur.selectExpr(f"stack({len(entries)}, {', '.join(entries)}) "
-                              "AS (__c, __node, __j, __bin, __g, __h)")
         keep = None
         for c in range(K):
-            if active[c]:
-                cond = (F.col("__c") == c) & F.col("__node").isin(sorted(active[c]))
-                keep = cond if keep is None else (keep | cond)
+            ids = sorted(active[c]) or [-1]
+            cond = (F.col("__c") == c) & F.array_contains(_array_literal(ids, "int"),
+                                                          F.col("__node"))
+            keep = cond if keep is None else (keep | cond)
+        long = state.where("__in").selectExpr(
+            f"stack({len(entries)}, {', '.join(entries)}) AS (__c, __node, __j, __bin, __g, __h)")
         hist = long.where(keep).groupBy("__c", "__node", "__j", "__bin").agg(
             F.sum("__g").alias("G"), F.sum("__h").alias("H")).toPandas()
-        winners = _best_splits(hist, lam, gamma, mcw, final=level == max_depth)
+        winners = _best_splits(hist, lam, gamma, mcw, final=False)
         next_active = [set() for _ in range(K)]
         for w in winners:
             c, nid = int(w["__c"]), int(w["__node"])
             G, H = float(w["Gt"]), float(w["Ht"])
-            if w["gain"] is None or level == max_depth:
+            if w["gain"] is None:
                 trees[c]["leaf"][nid] = -G / (H + lam) * lr
                 continue
             j, b = int(w["__j"]), int(w["__bin"])
@@ -419,24 +446,16 @@ def _grow_round(df: DataFrame, nf: int, K: int, max_depth: int, lr: float, lam:
                 trees[c]["leaf"][right] = -GR / (HR + lam) * lr
             else:
                 next_active[c] |= {left, right}
-        if level + 1 >= max_depth:
-            break
         active = next_active
-        for c in range(K):
-            if active[c]:
-                cur, _ = _step_nodes(cur, trees[c]["split"], level, f"__n{c}")
-    return [{"split": {str(k): v for k, v in t["split"].items()},
+        if any(active):
+            # Next level's state, cached lazily by the next level's job.
+            state = _descended(state, trees, size, K).persist()
+            states.append(state)
+    # One more step takes every row from the last split level to its leaf.
+    final = _descended(state, trees, size, K)
+    done = [{"split": {str(k): v for k, v in t["split"].items()},
              "leaf": {str(k): v for k, v in t["leaf"].items()}} for t in trees]
-
-
-def _step_nodes(df: DataFrame, split: dict, level: int, name: str):
-    ids = [n for n in split if (2 ** level - 1) <= n <= (2 ** (level + 1) - 2)]
-    expr = F.col(name)
-    for nid in ids:
-        j, b = split[nid]
-        expr = F.when(F.col(name) == nid,
-                      F.lit(2 * nid + 1) + (F.col(f"__bin_{j}") > b).cast("long")).otherwise(expr)
-    return df.withColumn(name, expr), name
+    return done, final, states
 
 
 def _best_splits(hist, lam: float, gamma: float, mcw: float, final: bool) -> list[dict]:
