@@ -13,7 +13,7 @@ WAREHOUSE_CONF = "sparkrisk.warehouse"
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "sparkrisk", extra: dict | None = None,
-                  driver_memory: str = "16g") -> SparkSession:
+                  driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with UTC time, AQE and the web UI off.
 
     ``driver_memory`` only matters in local mode, where the driver JVM also
