@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.risk import is_late, is_valid_status, monthly_risk, risk_band, utc_date
 from ..operators.risk import SCORE_DECIMALS
 from ..sources.ingest import credit_checks, with_reason
-from ..sources.schemas import CREDIT_SCHEMA, SCHEMAS
+from ..sources.schemas import SCHEMAS
 from .sinks import EpochLog
 
 CREDIT_COLUMNS = ["ID", "MONTHS_BALANCE", "STATUS", "REPORTED_AT"]
