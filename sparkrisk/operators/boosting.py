@@ -120,7 +120,8 @@ def fit_stump_boost(df: DataFrame, features: list[str], label: str, n_classes: i
     binner = Binner.fit(df, features)
     nf = len(features)
     data = binner.transform(df.select(*features, F.col(label).cast("int").alias("__y"))) \
-        .select("__y", *binner.bin_columns()).persist()
+        .select("__y", *binner.bin_columns(), F.array(*binner.bin_columns()).alias("__bins")) \
+        .persist()
     n_rows = data.count()
     with level_job_settings(df.sparkSession, n_rows):
         stumps = _boost_stumps(data, nf, n_classes, n_rows, rounds, learning_rate)
@@ -128,16 +129,33 @@ def fit_stump_boost(df: DataFrame, features: list[str], label: str, n_classes: i
     return StumpBoostModel(binner, n_classes, stumps)
 
 
+def _stump_log_weights(stumps: list[dict]) -> Column:
+    """Sum of the votes of the stumps that misclassify the row, as one
+    higher-order expression over array constants (same plan every round)."""
+    if not stumps:
+        return F.lit(0.0)
+    feat = _array_literal([s["j"] for s in stumps], "int")
+    thr = _array_literal([s["b"] for s in stumps], "int")
+    left = _array_literal([s["left"] for s in stumps], "int")
+    right = _array_literal([s["right"] for s in stumps], "int")
+    alpha = _array_literal([s["alpha"] for s in stumps], "double")
+
+    def add(acc, i):
+        j = F.element_at(feat, i + 1)
+        pred = F.when(j < 0, F.element_at(left, i + 1)).when(
+            F.element_at(F.col("__bins"), j + 1) <= F.element_at(thr, i + 1),
+            F.element_at(left, i + 1)).otherwise(F.element_at(right, i + 1))
+        return acc + F.when(pred != F.col("__y"), F.element_at(alpha, i + 1)).otherwise(0.0)
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(len(stumps) - 1)), F.lit(0.0), add)
+
+
 def _boost_stumps(data: DataFrame, nf: int, K: int, n_rows: int, rounds: int,
                   learning_rate: float) -> list[dict]:
     stumps: list[dict] = []
     log_norm = 0.0
     for _ in range(rounds):
-        lw = F.lit(0.0)
-        for s in stumps:
-            pred = F.when(F.col(f"__bin_{s['j']}") <= s["b"], s["left"]).otherwise(s["right"]) \
-                if s["j"] >= 0 else F.lit(s["left"])
-            lw = lw + F.when(pred != F.col("__y"), F.lit(s["alpha"])).otherwise(0.0)
+        lw = _stump_log_weights(stumps)
         weighted = data.withColumn("__w", F.exp(lw - F.lit(log_norm)) / F.lit(float(n_rows)))
         best = _best_stump(weighted, nf, K)
         if best is None:
