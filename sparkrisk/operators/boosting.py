@@ -305,14 +305,16 @@ def fit_tree_boost(df: DataFrame, features: list[str], label: str, n_classes: in
                    rounds: int = 100, max_depth: int = 6, learning_rate: float = 0.3,
                    reg_lambda: float = 1.0, gamma: float = 0.0, min_child_weight: float = 1.0,
                    subsample: float = 1.0, colsample: float = 1.0, seed: int = SEED,
-                   key: str | None = None, checkpoint_every: int = 10) -> TreeBoostModel:
+                   key: str | None = None, checkpoint_every: int = 2) -> TreeBoostModel:
     """Softmax boosting: per round one regression tree per class grown level by
     level on g = p - y, h = 2p(1 - p); leaf = -G/(H + lambda) * rate; a split
     needs gain > gamma and child hessian >= min_child_weight on both sides.
 
     The trees being grown are passed to Spark as array literals (split feature,
     split bin and leaf value per heap node), so every level's job has the same
-    plan shape and reuses compiled code; only the array contents change.
+    plan shape; only the array contents change. Each level caches its state, so
+    the lineage is cut with a checkpoint every ``checkpoint_every`` rounds to
+    keep task serialisation shallow.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
