@@ -31,6 +31,9 @@ MAX_DEPTH = 30            # the deepest tree MLlib grows
 MAX_BINS = 32
 MAX_DIRECT_CLASSES = 256
 TARGET_BUCKETS = 64
+# A fully grown tree can have about as many leaves as training rows, so the
+# leaf -> fill table is broadcast only below this many leaves.
+LEAF_BROADCAST_LIMIT = 1_000_000
 
 
 def nominal_label(col: str, n_classes: int, name: str = "label"):
@@ -59,6 +62,7 @@ class TreeImputer:
         self.n_classes = 0
         self.bucketed = False
         self.leaf_fills: DataFrame | None = None
+        self.n_leaves = 0
 
     # -- helpers ----------------------------------------------------------------------
     def _features(self, df: DataFrame) -> DataFrame:
@@ -106,6 +110,7 @@ class TreeImputer:
             self.leaf_fills = (leaves.withColumn("r", F.row_number().over(best))
                                .where("r = 1").select("__leaf", F.col(self.target).alias("__fill")))
             self.leaf_fills = self.leaf_fills.persist()
+            self.n_leaves = self.leaf_fills.count()
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
@@ -115,7 +120,9 @@ class TreeImputer:
         if self.bucketed:
             scored = self.tree.setLeafCol("__leaf").setPredictionCol("__pred") \
                 .setProbabilityCol("__prob").setRawPredictionCol("__raw").transform(feats)
-            filled = scored.join(F.broadcast(self.leaf_fills), "__leaf", "left")
+            fills = (F.broadcast(self.leaf_fills) if self.n_leaves <= LEAF_BROADCAST_LIMIT
+                     else self.leaf_fills)
+            filled = scored.join(fills, "__leaf", "left")
         else:
             scored = self.tree.setLeafCol("").setPredictionCol("__pred") \
                 .setProbabilityCol("__prob").setRawPredictionCol("__raw").transform(feats)
@@ -139,7 +146,8 @@ class TreeImputer:
             self.leaf_fills.write.parquet(f"{path}/leaf_fills")
         meta = {k: getattr(self, k) for k in ("target", "predictors", "categories", "max_depth",
                                               "max_bins", "seed", "max_direct_classes",
-                                              "target_buckets", "n_classes", "bucketed")}
+                                              "target_buckets", "n_classes", "bucketed",
+                                              "n_leaves")}
         spark = self.target_encoder.vocab.sparkSession
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.text(f"{path}/metadata")
@@ -151,6 +159,7 @@ class TreeImputer:
                   meta["max_bins"], meta["seed"], meta["max_direct_classes"],
                   meta["target_buckets"])
         obj.n_classes, obj.bucketed = meta["n_classes"], meta["bucketed"]
+        obj.n_leaves = meta.get("n_leaves", 0)
         obj.tree = DecisionTreeClassificationModel.load(f"{path}/tree")
         obj.target_encoder = OrdinalEncoderModel.load(spark, f"{path}/target")
         if obj.categories:
