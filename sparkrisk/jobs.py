@@ -81,34 +81,42 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- history and application quality -----------------------------------------
 
 def account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-ID history profile: months covered, rows, worst overdue status, overdue months, invalid codes."""
     return quality.account_summary(_credit(spark, data_dir))
 
 
 def status_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and distinct IDs per month and status code, with each code's share of its month."""
     return quality.status_mix_by_month(_credit(spark, data_dir))
 
 
 def credit_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality counts of the history feed, one row per check."""
     return quality.credit_quality_report(_credit(spark, data_dir), _apps(spark, data_dir))
 
 
 def late_reports_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rows (over 30 days after month end) and the largest delay per reported month."""
     return quality.late_reports_by_month(_credit(spark, data_dir))
 
 
 def unmatched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDs present in only one of applications and history, with their row counts."""
     return quality.unmatched_ids(_apps(spark, data_dir), _credit(spark, data_dir))
 
 
 def duplicate_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IDs on more than one application row and whether those rows differ."""
     return quality.duplicate_applicants(_apps(spark, data_dir))
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, the unknown-employment sentinel and counts above caps per application column."""
     return quality.missing_value_report(_apps(spark, data_dir))
 
 
 def approx_active_accounts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and approximate distinct accounts with a loan per month (exact when small)."""
     return quality.approx_active_accounts_by_month(_credit(spark, data_dir))
 
 
@@ -127,14 +135,17 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- features ------------------------------------------------------------------
 
 def clean_days_employed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw and cleaned employment days (positive values mean unknown)."""
     return feat.clean_days_employed(_apps(spark, data_dir))
 
 
 def engineer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications with employment cleaned, counts capped, AGE and EXPERIENCE_LEVEL added."""
     return feat.engineer_features(_apps(spark, data_dir))
 
 
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model inputs of scoring requests: flags parsed, features derived, one row per request."""
     return feat.request_features(read_table(spark, data_dir, "scoring_requests"))
 
 
@@ -153,19 +164,23 @@ def ordinal_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- outliers ------------------------------------------------------------------
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, fences, whiskers and outlier counts of the numeric features."""
     return outliers.box_stats(feat.engineer_features(_apps(spark, data_dir)))
 
 
 def approx_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics from approximate quartiles, for very large tables."""
     return outliers.box_stats(feat.engineer_features(_apps(spark, data_dir)),
                               approx_accuracy=10_000)
 
 
 def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature value beyond its 1.5 IQR fences, with its side."""
     return outliers.outlier_rows(feat.engineer_features(_apps(spark, data_dir)))
 
 
 def iqr_cap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numeric features clipped to their 1.5 IQR fences."""
     return outliers.iqr_cap(feat.engineer_features(_apps(spark, data_dir)))
 
 
@@ -196,46 +211,57 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- score log evaluation --------------------------------------------------------
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged predictions by true and predicted level per model, zero cells included."""
     return metrics.confusion_matrix(_evaluation(spark, data_dir))
 
 
 def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of logged predictions equal to the history-derived level, per model."""
     return metrics.accuracy(_evaluation(spark, data_dir))
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support per level and model, with macro and weighted means."""
     return metrics.class_report(_evaluation(spark, data_dir))
 
 
 def weighted_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted F1 of the logged predictions per model."""
     return metrics.weighted_f1(_evaluation(spark, data_dir))
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-vs-rest ROC points per model and level from the logged probabilities."""
     return metrics.roc_curve(_evaluation(spark, data_dir))
 
 
 def class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area under each model's one-vs-rest ROC curve per level."""
     return metrics.class_auc(_evaluation(spark, data_dir))
 
 
 def approx_class_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC areas from binned scores, for very large score logs."""
     return metrics.approx_class_auc(_evaluation(spark, data_dir))
 
 
 def multiclass_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support-weighted and macro means of the per-level ROC areas per model."""
     return metrics.multiclass_auc(metrics.class_auc(_evaluation(spark, data_dir)))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, weighted F1 and weighted ROC area per model from the score log."""
     return metrics.compare_models(_evaluation(spark, data_dir))
 
 
 def daily_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, accuracy and weighted F1 per model and UTC scoring day."""
     return metrics.daily_model_accuracy(_evaluation(spark, data_dir))
 
 
 def latest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest successful score of every applicant and model."""
     return metrics.latest_model_scores(read_table(spark, data_dir, "score_log"))
 
 
@@ -327,6 +353,7 @@ def impute_days_employed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled applications with occupation, then unknown employment days, filled."""
     from .operators.pipeline import impute_missing_values as fill
     lab = _labelled(spark, data_dir)
     return fill(lab).select(*lab.columns)
