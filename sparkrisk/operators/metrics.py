@@ -171,16 +171,12 @@ def roc_curve(ev: DataFrame, score_cols: dict[str, str] = SCORE_COLUMNS,
     body = pts.select("model", "class", F.col("score").alias("threshold"),
                       F.try_divide(F.col("fp").cast("double"), F.col("N")).alias("fpr"),
                       F.try_divide(F.col("tp").cast("double"), F.col("P")).alias("tpr"))
-    classes = F.array(*[F.lit(c) for c in score_cols])
-    starts = (ev.select("model").distinct()
-              .select("model", F.explode(classes).alias("class"))
-              .select("model", "class", F.lit(float("inf")).alias("threshold"),
-                      F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")))
-    totals = pts.groupBy("model", "class").agg(F.first("P").alias("P"), F.first("N").alias("N"))
-    starts = (starts.join(totals, ["model", "class"], "left")
-              .select("model", "class", "threshold",
-                      F.when(F.col("N") > 0, F.col("fpr")).alias("fpr"),
-                      F.when(F.col("P") > 0, F.col("tpr")).alias("tpr")))
+    # Every evaluated model has a point table for each level, so the start
+    # rows come from the same per-score table (one lineage, reused exchange).
+    totals = pts.groupBy("model", "class").agg(F.max("P").alias("P"), F.max("N").alias("N"))
+    starts = totals.select("model", "class", F.lit(float("inf")).alias("threshold"),
+                           F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
+                           F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
     return starts.unionByName(body)
 
 
