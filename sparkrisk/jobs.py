@@ -527,23 +527,68 @@ def _tuned_forest(spark, data_dir, run):
     return model
 
 
+def _input_fingerprint(spark, data_dir, tables) -> str:
+    """Hash of the input files' paths, sizes and modification times."""
+    import hashlib
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            parts.append(f"{st.getPath()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
+
+
+def _scoring_models(spark, data_dir):
+    """The fitted encoder and tuned forest for these inputs, loaded from the
+    model store when a finished training run exists, trained and published
+    there otherwise. Runs are keyed by the input files, never overwritten, and
+    marked ready only after every model is saved."""
+    from .operators.learners import Fitted
+    from .operators.pipeline import FeatureEncoder
+    from .session import warehouse_root
+    key = _input_fingerprint(spark, data_dir, ["application_record", "credit_record"])
+    store = f"{warehouse_root(spark)}/model-store/{key}"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    ready = jvm.org.apache.hadoop.fs.Path(f"{store}/READY")
+    fs = ready.getFileSystem(conf)
+    if fs.exists(ready):
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(ready), "UTF-8"))
+        run = reader.readLine()
+        reader.close()
+    else:
+        run = new_run_dir(spark, "scoring-models")
+        _tuned_forest(spark, data_dir, run)
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{store}/.ready-{run.rsplit('-', 1)[-1]}")
+        out = fs.create(tmp, False)
+        out.write(bytearray(run.encode("utf-8")))
+        out.close()
+        if not fs.rename(tmp, ready):      # another run published first: use it
+            fs.delete(tmp, False)
+            return _scoring_models(spark, data_dir)
+    encoder = FeatureEncoder.load(spark, f"{run}/encoder")
+    model = Fitted.load("forest", f"{run}/models/RF_Tuned", FEATURES)
+    return encoder, model
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of the tuned forest, bound to the 15 feature names."""
     from .operators.forest import importances
-    run = new_run_dir(spark, "importance")
-    model = _tuned_forest(spark, data_dir, run)
+    _, model = _scoring_models(spark, data_dir)
     return importances(model.model, FEATURES)
 
 
 def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save encoder and tuned forest, load them back, score valid requests."""
-    from .operators.learners import Fitted
-    from .operators.pipeline import FeatureEncoder
+    """Score valid requests with the persisted encoder and tuned forest (trained
+    and published first when the model store has none for these inputs)."""
     from .operators.scoring import score_requests
     run = new_run_dir(spark, "score")
-    _tuned_forest(spark, data_dir, run)
-    encoder = FeatureEncoder.load(spark, f"{run}/encoder")
-    model = Fitted.load("forest", f"{run}/models/RF_Tuned", FEATURES)
+    encoder, model = _scoring_models(spark, data_dir)
     scored, rejected = score_requests(read_table(spark, data_dir, "scoring_requests"),
                                       _apps(spark, data_dir), encoder, model)
     rejected.write.parquet(f"{run}/rejected")
@@ -568,16 +613,12 @@ def train_and_report_split_first(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save encoder and tuned forest, then score the request stream with
-    the loaded models until the end of the input."""
-    from .operators.learners import Fitted
-    from .operators.pipeline import FeatureEncoder
+    """Score the request stream, until the end of the input, with the persisted
+    encoder and tuned forest (trained and published first when missing)."""
     from .streaming.feed import read_stream
     from .streaming.requests import read_scored, start_score_requests
     run = new_run_dir(spark, "stream-score")
-    _tuned_forest(spark, data_dir, run)
-    encoder = FeatureEncoder.load(spark, f"{run}/encoder")
-    model = Fitted.load("forest", f"{run}/models/RF_Tuned", FEATURES)
+    encoder, model = _scoring_models(spark, data_dir)
     start_score_requests(read_stream(spark, data_dir, "scoring_requests"),
                          _apps(spark, data_dir), encoder, model, f"{run}/out",
                          f"{run}/_checkpoint")
