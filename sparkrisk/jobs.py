@@ -366,16 +366,47 @@ def impute_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     return experience_imputer(derived).transform(derived).select("ID", "EXPERIENCE_LEVEL")
 
 
-def _encoded(spark: SparkSession, data_dir: str, run: str) -> DataFrame:
+# Tables derived deterministically from the inputs (encoded features, splits)
+# are written once per Spark application and input fingerprint and reused by
+# later jobs of the same application, like a persisted DataFrame.
+_SESSION_TABLES: dict[tuple, str] = {}
+
+
+def _session_table(spark: SparkSession, data_dir: str, stage: str, build) -> DataFrame:
+    """``build(run_dir) -> path`` once per application and inputs; then reuse."""
+    key = (spark.sparkContext.applicationId,
+           _input_fingerprint(spark, data_dir, ["application_record", "credit_record"]), stage)
+    path = _SESSION_TABLES.get(key)
+    if path is None:
+        path = build(new_run_dir(spark, stage))
+        _SESSION_TABLES[key] = path
+    return spark.read.parquet(path)
+
+
+def _encoded(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Encoded labelled rows (row_key, ID, risk_level, 15 codes); the encoder is
+    saved beside them (see :func:`_encoder`)."""
     from .plans.training import encode_labelled
-    _, feats = encode_labelled(_labelled_keyed(spark, data_dir), run)
-    return feats
+
+    def build(run_dir):
+        encode_labelled(_labelled_keyed(spark, data_dir), run_dir)
+        return f"{run_dir}/features"
+    return _session_table(spark, data_dir, "encoded", build)
+
+
+def _encoder(spark: SparkSession, data_dir: str):
+    """The feature encoder fitted together with :func:`_encoded`'s table."""
+    from .operators.pipeline import FeatureEncoder
+    _encoded(spark, data_dir)
+    key = (spark.sparkContext.applicationId,
+           _input_fingerprint(spark, data_dir, ["application_record", "credit_record"]),
+           "encoded")
+    return FeatureEncoder.load(spark, _SESSION_TABLES[key].rsplit("/", 1)[0] + "/encoder")
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the feature encoder; write and return the 15 feature codes."""
-    feats = _encoded(spark, data_dir, new_run_dir(spark, "encode"))
-    return feats.select("ID", "risk_level", *FEATURES)
+    return _encoded(spark, data_dir).select("ID", "risk_level", *FEATURES)
 
 
 # --- neighbours and resampling ------------------------------------------------------------
@@ -431,10 +462,15 @@ def resample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- learners ------------------------------------------------------------------------------
 
-def _plain_split(spark, data_dir, run):
+def _plain_split(spark, data_dir, run=None):
+    """Encoded rows split 80/20 by level (no resampling)."""
     from .plans.training import written
-    feats = _encoded(spark, data_dir, run)
-    flagged = written(splitting.stratified_split(feats, key_cols=["row_key"]), f"{run}/split")
+
+    def build(run_dir):
+        feats = _encoded(spark, data_dir)
+        written(splitting.stratified_split(feats, key_cols=["row_key"]), f"{run_dir}/split")
+        return f"{run_dir}/split"
+    flagged = _session_table(spark, data_dir, "plain-split", build)
     return flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
 
 
@@ -466,10 +502,15 @@ def gradient_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     return _learner_job(spark, data_dir, "gradient_boost")
 
 
-def _resampled_split(spark, data_dir, run):
+def _resampled_split(spark, data_dir, run=None):
+    """Encoded rows oversampled, cleaned and split 80/20 by level."""
     from .plans.training import resample, written
-    balanced = written(resample(_encoded(spark, data_dir, run)), f"{run}/resampled")
-    flagged = written(splitting.stratified_split(balanced, key_cols=["row_key"]), f"{run}/split")
+
+    def build(run_dir):
+        balanced = written(resample(_encoded(spark, data_dir)), f"{run_dir}/resampled")
+        written(splitting.stratified_split(balanced, key_cols=["row_key"]), f"{run_dir}/split")
+        return f"{run_dir}/split"
+    flagged = _session_table(spark, data_dir, "resampled-split", build)
     return flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
 
 
@@ -524,6 +565,7 @@ def _tuned_forest(spark, data_dir, run):
     best = settings[scores.where("rank = 1").first()["setting"] - 1]
     model = fit_forest(train, FEATURES, best)
     model.save(f"{run}/models/RF_Tuned")
+    _encoder(spark, data_dir).save(f"{run}/encoder")
     return model
 
 
