@@ -445,19 +445,13 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edited_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversampled rows kept by edited-nearest-neighbour cleaning (k = 3)."""
-    from .plans.training import resample, written
-    run = new_run_dir(spark, "enn")
-    out = written(resample(_encoded(spark, data_dir, run)), f"{run}/cleaned")
-    return out.select("risk_level", "is_synthetic", *FEATURES)
+    return _resampled(spark, data_dir).select("risk_level", "is_synthetic", *FEATURES)
 
 
 def resample_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Oversample, clean, then split 80/20 by level; rows with their test flag."""
-    from .plans.training import resample, written
-    run = new_run_dir(spark, "resample-split")
-    balanced = written(resample(_encoded(spark, data_dir, run)), f"{run}/resampled")
-    flagged = written(splitting.stratified_split(balanced, key_cols=["row_key"]), f"{run}/split")
-    return flagged.select("risk_level", "is_synthetic", "is_test", *FEATURES)
+    train, test = _resampled_split(spark, data_dir)
+    return train.unionByName(test).select("risk_level", "is_synthetic", "is_test", *FEATURES)
 
 
 # --- learners ------------------------------------------------------------------------------
@@ -502,13 +496,23 @@ def gradient_boost(spark: SparkSession, data_dir: str) -> DataFrame:
     return _learner_job(spark, data_dir, "gradient_boost")
 
 
-def _resampled_split(spark, data_dir, run=None):
-    """Encoded rows oversampled, cleaned and split 80/20 by level."""
+def _resampled(spark, data_dir) -> DataFrame:
+    """Encoded rows grown by SMOTE and cleaned by edited nearest neighbours."""
     from .plans.training import resample, written
 
     def build(run_dir):
-        balanced = written(resample(_encoded(spark, data_dir)), f"{run_dir}/resampled")
-        written(splitting.stratified_split(balanced, key_cols=["row_key"]), f"{run_dir}/split")
+        written(resample(_encoded(spark, data_dir)), f"{run_dir}/resampled")
+        return f"{run_dir}/resampled"
+    return _session_table(spark, data_dir, "resampled", build)
+
+
+def _resampled_split(spark, data_dir, run=None):
+    """Resampled rows split 80/20 by level."""
+    from .plans.training import written
+
+    def build(run_dir):
+        flagged = splitting.stratified_split(_resampled(spark, data_dir), key_cols=["row_key"])
+        written(flagged, f"{run_dir}/split")
         return f"{run_dir}/split"
     flagged = _session_table(spark, data_dir, "resampled-split", build)
     return flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
