@@ -41,6 +41,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def share_package(spark: SparkSession | None = None) -> None:
+    """Let Python workers import this package from where the driver did.
+
+    In local mode, and on clusters whose nodes see the same path, this replaces
+    installing the package or sending it with ``--py-files``; elsewhere it does
+    nothing.
+    """
+    spark = spark or SparkSession.active()
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    path = spark.sparkContext.environment.get("PYTHONPATH", "")
+    if root not in path.split(os.pathsep):
+        spark.sparkContext.environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, path]))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
