@@ -203,6 +203,20 @@ def with_tokens(docs: DataFrame, ranks: str, text: str = "text", out: str = "tok
     return docs.withColumn(out, encode(F.col(text)))
 
 
+def with_text(docs: DataFrame, ranks: str, tokens: str = "tokens", out: str = "text") -> DataFrame:
+    """``docs`` with the text decoded from the ids in ``tokens``, in the column ``out``.
+    Bytes that are no valid UTF-8 become replacement characters."""
+    lines = rank_file(docs.sparkSession, ranks)
+
+    @F.pandas_udf("string")
+    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        bpe = _encoder(lines)
+        for batch in ids:
+            yield pd.Series([None if x is None else bpe.decode(x).decode(errors="replace") for x in batch], dtype=object)
+
+    return docs.withColumn(out, decode(F.col(tokens)))
+
+
 def document_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Tokens of every document: their number, a digest of the ids and a digest of
     the text decoded from them. ``ranks`` defaults to ``byte_bpe_50k.tiktoken`` in
