@@ -624,9 +624,8 @@ def _scoring_models(spark, data_dir):
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impurity importances of the tuned forest, bound to the 15 feature names."""
-    from .operators.forest import importances
     _, model = _scoring_models(spark, data_dir)
-    return importances(model.model, FEATURES)
+    return model.importances()
 
 
 def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:

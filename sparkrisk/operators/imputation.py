@@ -1,169 +1,95 @@
-"""Decision-tree imputation of a categorical (or discrete) column.
-
-:class:`TreeImputer` learns a tree on the rows where the target is known and
-fills only the gaps, so known values never change and every fill is a value
-observed in training. Predictor categories are label-encoded (sorted-position
-codes); numeric predictors are used as they are, so the tree splits on
-thresholds.
-
-Targets with many distinct values (employment days treated as classes) would
-make a direct multi-class tree's split statistics grow with the class count.
-Above ``max_direct_classes`` the tree is trained on ordered buckets of the
-target's sorted values and each leaf is filled with the most frequent observed
-value among the training rows that reach it (ties to the smallest value). The
-result is still a tree classifier over observed values, and equal predictor
-rows still get equal fills.
+"""Decision-tree imputation of a column.
+
+:class:`TreeImputer` learns a full tree on the rows where the target is known and fills
+only the gaps, so known values never change and every fill is a value observed in
+training. Each distinct value of the target is a class of its own, however many there are.
+Category predictors count by their sorted position, numbers by their value.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, SparkSession, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .encoding import OrdinalEncoderModel
+from ..session import share_package
+from .local_trees import Tree, grow_value_tree
 
 SEED = 42
-MAX_DEPTH = 30            # the deepest tree MLlib grows
-MAX_BINS = 32
-MAX_DIRECT_CLASSES = 256
-TARGET_BUCKETS = 64
-# A fully grown tree can have about as many leaves as training rows, so the
-# leaf -> fill table is broadcast only below this many leaves.
-LEAF_BROADCAST_LIMIT = 1_000_000
-
-
-def nominal_label(col: str, n_classes: int, name: str = "label"):
-    """``col`` as double with nominal metadata declaring ``n_classes``."""
-    meta = {"ml_attr": {"type": "nominal", "num_vals": int(n_classes), "name": name}}
-    return F.col(col).cast("double").alias(name, metadata=meta)
+#: Rows with a known target that a tree is grown on, at most (on average): a share of
+#: them chosen by a hash of their values.
+TRAINING_ROWS = 100_000
 
 
 class TreeImputer:
     def __init__(self, target: str, predictors: list[str], categories: list[str] | None = None,
-                 max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS, seed: int = SEED,
-                 max_direct_classes: int = MAX_DIRECT_CLASSES,
-                 target_buckets: int = TARGET_BUCKETS):
-        self.target = target
-        self.predictors = predictors
-        self.categories = [c for c in (categories or []) if c in predictors]
-        self.max_depth = max_depth
-        self.max_bins = max_bins
-        self.seed = seed
-        self.max_direct_classes = max_direct_classes
-        self.target_buckets = target_buckets
-        # fitted state
-        self.category_encoder: OrdinalEncoderModel | None = None
-        self.target_encoder: OrdinalEncoderModel | None = None
-        self.tree: DecisionTreeClassificationModel | None = None
-        self.n_classes = 0
-        self.bucketed = False
-        self.leaf_fills: DataFrame | None = None
-        self.n_leaves = 0
-
-    # -- helpers ----------------------------------------------------------------------
-    def _features(self, df: DataFrame) -> DataFrame:
-        """Add ``__features``: coded categories and numeric predictors as doubles."""
-        coded = (self.category_encoder.transform(df, prefix="__code_")
-                 if self.category_encoder else df)
-        cols = {c: F.col(f"__code_{c}" if c in self.categories else c).cast("double")
-                for c in self.predictors}
-        assembler = VectorAssembler(inputCols=[f"__p_{c}" for c in self.predictors],
-                                    outputCol="__features", handleInvalid="keep")
-        with_p = coded.select("*", *[cols[c].alias(f"__p_{c}") for c in self.predictors])
-        return assembler.transform(with_p).drop(*[f"__p_{c}" for c in self.predictors],
-                                                *[f"__code_{c}" for c in self.categories])
-
-    # -- fit / transform --------------------------------------------------------------
-    def fit(self, df: DataFrame) -> "TreeImputer":
-        if self.categories:
-            self.category_encoder = OrdinalEncoderModel.fit(df, self.categories)
-        known = df.where(F.col(self.target).isNotNull())
-        self.target_encoder = OrdinalEncoderModel.fit(known, [self.target])
-        self.n_classes = max(self.target_encoder.sizes[self.target], 1)
-        self.bucketed = self.n_classes > self.max_direct_classes
-        # The class id is the target's sorted position.
-        train = self.target_encoder.transform(known, prefix="__class_") \
-            .withColumnRenamed(f"__class_{self.target}", "__class")
-        if self.bucketed:
-            k = self.target_buckets
-            train = train.withColumn(
-                "__class", F.floor(F.col("__class") * k / self.n_classes).cast("double"))
-            n_labels = k
-        else:
-            n_labels = self.n_classes
-        train = self._features(train).select("*", nominal_label("__class", n_labels))
-        tree = DecisionTreeClassifier(featuresCol="__features", labelCol="label",
-                                      maxDepth=self.max_depth, maxBins=self.max_bins,
-                                      minInstancesPerNode=1, minInfoGain=0.0,
-                                      impurity="gini", seed=self.seed,
-                                      maxMemoryInMB=2048, cacheNodeIds=True,
-                                      leafCol="__leaf" if self.bucketed else "")
-        self.tree = tree.fit(train)
-        if self.bucketed:
-            leaves = self.tree.transform(train).groupBy("__leaf", self.target).agg(
-                F.count(F.lit(1)).alias("n"))
-            best = Window.partitionBy("__leaf").orderBy(F.desc("n"), F.asc(self.target))
-            self.leaf_fills = (leaves.withColumn("r", F.row_number().over(best))
-                               .where("r = 1").select("__leaf", F.col(self.target).alias("__fill")))
-            self.leaf_fills = self.leaf_fills.persist()
-            self.n_leaves = self.leaf_fills.count()
+                 training_rows: int = TRAINING_ROWS, seed: int = SEED):
+        self.target, self.predictors = target, predictors
+        self.categories = [c for c in categories or [] if c in predictors]
+        self.training_rows, self.seed = training_rows, seed
+        # Fitted: the tree, the values behind its classes, and the codes of categories.
+        self.tree: Tree | None = None
+        self.values: list = []
+        self.codes: dict[str, dict[str, int]] = {}
+
+    def _inputs(self, df: DataFrame) -> list:
+        return [F.col(c).cast("string" if c in self.categories else "double").alias(c) for c in self.predictors]
+
+    def _numbers(self, rows: pd.DataFrame) -> np.ndarray:
+        """Predictors as numbers; categories that training has not seen are -1, as are
+        missing values."""
+        columns = [rows[c].map(self.codes[c]) if c in self.codes else rows[c] for c in self.predictors]
+        return np.column_stack([pd.to_numeric(c).fillna(-1.0).to_numpy(float) for c in columns])
+
+    def fit(self, df: DataFrame) -> TreeImputer:
+        known = df.where(F.col(self.target).isNotNull()).select(*self._inputs(df), F.col(self.target).alias("__target"))
+        share = self.training_rows / max(1, known.count())
+        if share < 1:
+            known = known.where(F.pmod(F.xxhash64(F.lit(self.seed), *known.columns), F.lit(1_000_000)) < share * 1_000_000)
+        rows = known.toPandas()
+        self.codes = {c: {v: i for i, v in enumerate(sorted(rows[c].dropna().unique()))} for c in self.categories}
+        self.values, y = np.unique(rows["__target"].to_numpy(), return_inverse=True)
+        self.values = self.values.tolist()
+        if self.values:
+            x = self._numbers(rows)
+            cuts = [np.unique(x[:, j]) for j in range(x.shape[1])]
+            codes = np.column_stack([np.searchsorted(c, x[:, j]) for j, c in enumerate(cuts)])
+            self.tree = grow_value_tree(codes, y)
+            for i in np.flatnonzero(self.tree.feature >= 0):
+                # Halfway to the next value, so that values between two known ones go to the nearer.
+                c, at = cuts[self.tree.feature[i]], int(self.tree.threshold[i])
+                self.tree.threshold[i] = (c[at] + c[at + 1]) / 2
         return self
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """Fill null targets; every other value and column is unchanged."""
-        cols = df.columns
-        feats = self._features(df)
-        if self.bucketed:
-            scored = self.tree.setLeafCol("__leaf").setPredictionCol("__pred") \
-                .setProbabilityCol("__prob").setRawPredictionCol("__raw").transform(feats)
-            fills = (F.broadcast(self.leaf_fills) if self.n_leaves <= LEAF_BROADCAST_LIMIT
-                     else self.leaf_fills)
-            filled = scored.join(fills, "__leaf", "left")
-        else:
-            scored = self.tree.setLeafCol("").setPredictionCol("__pred") \
-                .setProbabilityCol("__prob").setRawPredictionCol("__raw").transform(feats)
-            vocab = self.target_encoder.vocab.where(F.col("feature") == self.target)
-            value = "sval" if self.target in self.target_encoder.text_columns else "nval"
-            decode = vocab.select(F.col("code").cast("double").alias("__pred"),
-                                  F.col(value).alias("__fill"))
-            filled = scored.join(F.broadcast(decode), "__pred", "left")
-        target_type = df.schema[self.target].dataType
-        out = filled.withColumn(
-            self.target, F.coalesce(F.col(self.target), F.col("__fill").cast(target_type)))
-        return out.select(*cols)
-
-    # -- persistence ------------------------------------------------------------------
+        """Fill null targets; every other value and column is unchanged. Where training
+        knew no value, gaps stay."""
+        if not self.values:
+            return df
+        spark = df.sparkSession
+        share_package(spark)
+        model = spark.sparkContext.broadcast(self)
+
+        @F.pandas_udf("string")
+        def fill(rows: pd.DataFrame) -> pd.Series:
+            own = model.value
+            return pd.Series([str(own.values[i]) for i in own.tree.predict(own._numbers(rows))], dtype=object)
+
+        kind = df.schema[self.target].dataType
+        return df.withColumn(self.target, F.when(F.col(self.target).isNotNull(), F.col(self.target))
+                             .otherwise(fill(F.struct(*self._inputs(df))).cast(kind)))
+
     def save(self, path: str) -> None:
-        self.tree.write().save(f"{path}/tree")
-        self.target_encoder.save(f"{path}/target")
-        if self.category_encoder:
-            self.category_encoder.save(f"{path}/categories")
-        if self.bucketed:
-            self.leaf_fills.write.parquet(f"{path}/leaf_fills")
-        meta = {k: getattr(self, k) for k in ("target", "predictors", "categories", "max_depth",
-                                              "max_bins", "seed", "max_direct_classes",
-                                              "target_buckets", "n_classes", "bucketed",
-                                              "n_leaves")}
-        spark = self.target_encoder.vocab.sparkSession
-        spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
-            .write.text(f"{path}/metadata")
+        state = {k: v for k, v in self.__dict__.items() if k != "tree"} | {
+            "tree": self.tree and {k: v.tolist() for k, v in self.tree.__dict__.items()}}
+        SparkSession.active().createDataFrame([(json.dumps(state),)], "value string").coalesce(1).write.text(path)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeImputer":
-        meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
-        obj = cls(meta["target"], meta["predictors"], meta["categories"], meta["max_depth"],
-                  meta["max_bins"], meta["seed"], meta["max_direct_classes"],
-                  meta["target_buckets"])
-        obj.n_classes, obj.bucketed = meta["n_classes"], meta["bucketed"]
-        obj.n_leaves = meta.get("n_leaves", 0)
-        obj.tree = DecisionTreeClassificationModel.load(f"{path}/tree")
-        obj.target_encoder = OrdinalEncoderModel.load(spark, f"{path}/target")
-        if obj.categories:
-            obj.category_encoder = OrdinalEncoderModel.load(spark, f"{path}/categories")
-        if obj.bucketed:
-            obj.leaf_fills = spark.read.parquet(f"{path}/leaf_fills")
-        return obj
+    def load(cls, spark: SparkSession, path: str) -> TreeImputer:
+        state = json.loads(spark.read.text(path).first()[0])
+        out = cls(state["target"], state["predictors"])
+        out.__dict__.update(state | {"tree": state["tree"] and Tree(**{k: np.array(v) for k, v in state["tree"].items()})})
+        return out

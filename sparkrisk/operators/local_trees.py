@@ -1,9 +1,8 @@
-"""Softmax-boosted trees on a block of rows in memory.
+"""Boosted trees and random forests on a block of rows in memory.
 
 For training sets of bounded size: one Spark task, or the driver, holds the rows, and
-Spark spreads whole fits (settings, folds) over the executors. Every feature is cut at
-its own distinct values, and a tree level is one pass that sums gradients by node and
-value.
+Spark spreads whole fits (settings, folds) or the trees of a forest over the executors.
+Every feature is cut at its own distinct values, and trees grow by levels.
 """
 
 from __future__ import annotations
@@ -184,3 +183,159 @@ def fit_local_boost(x: np.ndarray, y: np.ndarray, classes: int, rounds: int = 10
             margin[:, c] += tree.predict(x)
         out.append(trees)
     return LocalBoost(classes, out)
+
+
+def grow_class_tree(x: np.ndarray, y: np.ndarray, weight: np.ndarray, drawn: np.ndarray, classes: int, tried: int,
+                    depth: int, min_split: int, min_leaf: int, rng: np.random.Generator) -> Tree:
+    """One classification tree by Gini impurity on codes ``x`` (whole numbers from 0).
+
+    A row counts ``drawn`` times and weighs ``weight`` each time. Every node tries
+    ``tried`` features at random. ``value`` holds the class shares of each node.
+    """
+    rows = np.flatnonzero(drawn)
+    at = np.zeros(len(rows), dtype=np.int64)
+    width = int(x.max(initial=0)) + 1
+    mass = weight * drawn
+    levels, open_first = [], 0
+    sums, counts = np.bincount(y[rows], mass[rows], classes)[None], np.array([drawn[rows].sum()])
+    for level in range(depth + 1):
+        n = len(sums)
+        feature, threshold, left, gain = np.full(n, -1), np.zeros(n), np.zeros(n, dtype=np.int64), np.zeros(n)
+        levels.append((feature, threshold, left, sums, gain))
+        open_first += n
+        if level == depth or not len(rows):
+            break
+        features = rng.random((n, x.shape[1])).argsort(axis=1)[:, :tried]
+        key = ((at[:, None] * tried + np.arange(tried)) * width + x[rows[:, None], features[at]]).ravel()
+        order = np.argsort(key)
+        key, cell = key[order], rows[order // tried]
+        group = key // width
+        hot = np.zeros((len(key), classes + 1))
+        hot[np.arange(len(key)), y[cell]] = mass[cell]
+        hot[:, classes] = drawn[cell]
+        run = np.cumsum(hot, axis=0)
+        cut = np.flatnonzero((key[1:] != key[:-1]) & (group[1:] == group[:-1]))
+        start = np.searchsorted(group, group[cut])
+        below = run[cut] - np.where(start[:, None] > 0, run[start - 1], 0.0)
+        node = group[cut] // tried
+        lower, upper = below[:, :classes], sums[node] - below[:, :classes]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            score = (lower**2).sum(axis=1) / lower.sum(axis=1) + (upper**2).sum(axis=1) / upper.sum(axis=1) \
+                - ((sums**2).sum(axis=1) / sums.sum(axis=1))[node]
+        fits = (below[:, classes] >= min_leaf) & (counts[node] - below[:, classes] >= min_leaf) \
+            & (counts[node] >= min_split) & (score > 1e-9)
+        cut, node, score, below = cut[fits], node[fits], score[fits], below[fits]
+        if not len(cut):
+            break
+        best = np.lexsort((-score, node))
+        best = best[np.r_[True, node[best][1:] != node[best][:-1]]]
+        split, chosen = node[best], cut[best]
+        feature[split] = features[split, group[chosen] % tried]
+        threshold[split] = key[chosen] % width
+        gain[split] = score[best]
+        left[split] = open_first + 2 * np.arange(len(split))
+        place = np.full(n, -1)
+        place[split] = 2 * np.arange(len(split))
+        kept = place[at] >= 0
+        rows, at = rows[kept], at[kept]
+        at = place[at] + (x[rows, feature[at]] > threshold[at])
+        lower = below[best]
+        both = np.stack([lower, np.column_stack([sums[split], counts[split]]) - lower], axis=1).reshape(-1, classes + 1)
+        sums, counts = np.maximum(both[:, :classes], 0.0), both[:, classes]
+    feature, threshold, left, sums, gain = (np.concatenate(part) for part in zip(*levels, strict=True))
+    return Tree(feature, threshold, left, sums / np.maximum(sums.sum(axis=1, keepdims=True), 1e-300), gain)
+
+
+def fit_forest_trees(x: np.ndarray, y: np.ndarray, classes: int, seeds: list[int], depth: int = 30, min_split: int = 2,
+                     min_leaf: int = 1, bootstrap: bool = True) -> list[Tree]:
+    """One tree for each of ``seeds``, of a forest in which all classes weigh the same.
+    Nodes try the square root of the number of features. Features are any numbers."""
+    values = [np.unique(x[:, j]) for j in range(x.shape[1])]
+    codes = np.stack([np.searchsorted(v, x[:, j]) for j, v in enumerate(values)], axis=1)
+    sizes = np.bincount(y, minlength=classes)
+    weight = (len(y) / (max(1, np.count_nonzero(sizes)) * np.maximum(sizes, 1)))[y]
+    trees = []
+    for seed in seeds:
+        rng = np.random.default_rng(seed)
+        drawn = np.bincount(rng.integers(0, len(y), len(y)), minlength=len(y)) if bootstrap else np.ones(len(y), dtype=np.int64)
+        tree = grow_class_tree(codes, y, weight, drawn, classes, max(1, int(x.shape[1] ** 0.5)), depth, min_split, min_leaf, rng)
+        inner = tree.feature >= 0
+        tree.threshold[inner] = [values[f][int(t)] for f, t in zip(tree.feature[inner], tree.threshold[inner], strict=True)]
+        trees.append(tree)
+    return trees
+
+
+@dataclass
+class LocalForest:
+    classes: int
+    trees: list[Tree]
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        """Mean class shares of the leaves, one row for each row of ``x``."""
+        return sum(t.predict(x) for t in self.trees) / len(self.trees)
+
+    def importances(self, features: int) -> np.ndarray:
+        """Mean over the trees of each feature's share in the drop of impurity."""
+        total = np.zeros(features)
+        for t in self.trees:
+            inner = t.feature >= 0
+            own = np.bincount(t.feature[inner], t.gain[inner], features)
+            total += own / own.sum() if own.sum() else 0.0
+        return total / total.sum() if total.sum() else total
+
+
+def grow_value_tree(codes: np.ndarray, y: np.ndarray) -> Tree:
+    """A full classification tree by Gini impurity for any number of classes.
+
+    Splits until no node can be divided further. ``value`` holds the most frequent class
+    of each node, the smallest of equally frequent ones. Sums over classes are kept up
+    while the rows pass in order, so that their number costs nothing.
+    """
+    features, width, classes = codes.shape[1], int(codes.max(initial=0)) + 1, int(y.max(initial=0)) + 1
+    rows, at, n, first = np.arange(len(y)), np.zeros(len(y), dtype=np.int64), 1, 0
+    levels = []
+    while n:
+        feature, threshold, left, gain = np.full(n, -1), np.zeros(n), np.zeros(n, dtype=np.int64), np.zeros(n)
+        found, count = np.unique(at * classes + y[rows], return_counts=True)
+        order = np.lexsort((found, -count, found // classes))
+        value = (found % classes)[order[np.r_[True, np.diff(found[order] // classes) > 0]]]
+        levels.append((feature, threshold, left, value, gain))
+        first += n
+        size = np.bincount(at, minlength=n)
+        squares = np.bincount(found // classes, count.astype(float) ** 2, n)
+        keep = squares[at] < size[at].astype(float) ** 2  # rows of nodes with several classes
+        rows, at = rows[keep], at[keep]
+        if not len(rows):
+            break
+        key = ((at[:, None] * features + np.arange(features)) * width + codes[rows]).ravel()
+        order = np.argsort(key, kind="stable")
+        key, cell = key[order], rows[order // features]
+        group = key // width
+        by_class = np.argsort(group * classes + y[cell], kind="stable")
+        kind = (group * classes + y[cell])[by_class]
+        run = np.flatnonzero(np.r_[True, kind[1:] != kind[:-1]])
+        length = np.diff(np.r_[run, len(kind)])
+        seen, total = np.empty(len(key)), np.empty(len(key))
+        seen[by_class] = np.arange(len(kind)) - np.repeat(run, length)  # earlier rows of the class below the cut
+        total[by_class] = np.repeat(length, length)
+        low, cross = np.cumsum(2 * seen + 1), np.cumsum(total)
+        cut = np.flatnonzero((key[1:] != key[:-1]) & (group[1:] == group[:-1]))
+        if not len(cut):
+            break
+        start = np.searchsorted(group, group[cut])
+        low = low[cut] - np.where(start > 0, low[start - 1], 0.0)
+        cross = cross[cut] - np.where(start > 0, cross[start - 1], 0.0)
+        node, below = group[cut] // features, cut + 1 - start
+        score = low / below + (squares[node] - 2 * cross + low) / (size[node] - below) - squares[node] / size[node]
+        best = np.lexsort((-np.round(score, 9), node))
+        best = best[np.r_[True, np.diff(node[best]) > 0]]
+        split, chosen = node[best], cut[best]
+        feature[split], threshold[split], gain[split] = group[chosen] % features, key[chosen] % width, score[best]
+        left[split] = first + 2 * np.arange(len(split))
+        place = np.full(n, -1)
+        place[split] = 2 * np.arange(len(split))
+        kept = place[at] >= 0
+        rows, at = rows[kept], at[kept]
+        at = place[at] + (codes[rows, feature[at]] > threshold[at])
+        n = 2 * len(split)
+    return Tree(*(np.concatenate(part) for part in zip(*levels, strict=True)))

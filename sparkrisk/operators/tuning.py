@@ -1,24 +1,19 @@
-"""Random hyperparameter search scored by stratified k-fold weighted F1.
+"""Random search over model settings, scored by stratified k-fold weighted F1.
 
-Settings are drawn with a seeded generator from the search spaces below. Every
-(setting, fold) fit is an independent set of Spark jobs; they are submitted
-from a thread pool so several fits run at once, as ``CrossValidator`` does with
-``parallelism``. Fold membership comes from :func:`.splitting.stratified_folds`.
+Settings are drawn with a seeded generator from the spaces below. Every fit of a setting
+without one of the folds is a task of its own. Fold membership comes from
+:func:`.splitting.stratified_folds`.
 """
 
 from __future__ import annotations
 
 import json
 import random
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict
 
-import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from .learners import BoostParams, ForestParams, as_evaluation, fit_boosted_trees, fit_forest
-from .metrics import weighted_f1
+from .learners import BoostParams, ForestParams, search_scores
 
 SEED = 42
 # Forest space: trees 100-499, depth from the list (None and 40 mean the
@@ -55,35 +50,13 @@ def draw_boost_settings(n: int = 20, seed: int = SEED) -> list[BoostParams]:
     return out
 
 
-def _fit(kind: str, train: DataFrame, features: list[str], params):
-    return fit_forest(train, features, params) if kind == "RF" else \
-        fit_boosted_trees(train, features, params)
-
-
-def _fold_f1(kind: str, folded: DataFrame, features: list[str], params, fold: int) -> float:
-    train = folded.where(F.col("fold") != fold)
-    valid = folded.where(F.col("fold") == fold)
-    pred = _fit(kind, train, features, params).predict(valid)
-    row = weighted_f1(as_evaluation(pred, kind)).first()
-    return float(row["f1_weighted"]) if row else 0.0
-
-
 def random_search(kind: str, folded: DataFrame, features: list[str], settings: list,
-                  n_folds: int = 5, parallelism: int = 4) -> DataFrame:
+                  n_folds: int = 5) -> DataFrame:
     """One row per setting: model, setting (1-based), params, mean_f1, std_f1, rank."""
-    folded = folded.persist()
-    tasks = [(i, f) for i in range(len(settings)) for f in range(n_folds)]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        scores = list(pool.map(lambda t: _fold_f1(kind, folded, features, settings[t[0]], t[1]),
-                               tasks))
-    per = np.array(scores).reshape(len(settings), n_folds)
-    rows = []
-    for i, s in enumerate(settings):
-        rows.append((kind, i + 1, json.dumps(asdict(s), sort_keys=True),
-                     float(per[i].mean()), float(per[i].std())))
-    order = sorted(range(len(rows)), key=lambda i: (-rows[i][3], i))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    spark = folded.sparkSession
-    return spark.createDataFrame([(*r, rank[i]) for i, r in enumerate(rows)],
-                                 "model string, setting int, params string, mean_f1 double, "
-                                 "std_f1 double, rank int")
+    scores = search_scores(folded, features, settings, n_folds).groupby("setting")["f1"]
+    mean, std = scores.mean(), scores.std(ddof=0)
+    order = sorted(range(len(settings)), key=lambda i: (-mean[i], i))
+    rows = [(kind, i + 1, json.dumps(asdict(s), sort_keys=True), float(mean[i]), float(std[i]), order.index(i) + 1)
+            for i, s in enumerate(settings)]
+    return folded.sparkSession.createDataFrame(
+        rows, "model string, setting int, params string, mean_f1 double, std_f1 double, rank int")

@@ -38,7 +38,6 @@ class RunSettings:
     forest_settings: int = 10
     boost_settings: int = 20
     folds: int = 5
-    parallelism: int = 4
     stump_rounds: int = 50
     boost: BoostParams = field(default_factory=BoostParams)
 
@@ -97,10 +96,10 @@ def tune_two(train: DataFrame, run: str, s: RunSettings):
                      f"{run}/folds")
     rf_scores = random_search("RF", folded, FEATURES, draw_forest_settings(s.forest_settings,
                                                                              s.seed),
-                              s.folds, s.parallelism)
+                              s.folds)
     xgb_scores = random_search("XGB", folded, FEATURES, draw_boost_settings(s.boost_settings,
                                                                               s.seed),
-                               s.folds, s.parallelism)
+                               s.folds)
     scores = written(rf_scores.unionByName(xgb_scores), f"{run}/search_scores")
     best_rf = draw_forest_settings(s.forest_settings, s.seed)[
         scores.where("model = 'RF' AND rank = 1").first()["setting"] - 1]
@@ -144,8 +143,8 @@ def train_and_report(spark: SparkSession, applications: DataFrame, credit: DataF
     preds = {n: written(models[n].predict(test), f"{run}/predictions/{n}") for n in MODEL_ORDER}
     ev, summary = evaluate(preds)
     write_reports(ev, run)
-    from ..operators.forest import importances
-    importances(models["RF_Tuned"].model, FEATURES).write.parquet(f"{run}/feature_importance")
+    for name in MODEL_ORDER:
+        models[name].importances().write.parquet(f"{run}/importances/{name}")
     comparison = written(summary.select("model", "f1_score", "roc_auc"), f"{run}/comparison")
     return {"encoder": encoder, "models": models, "scores": scores, "comparison": comparison,
             "summary": summary, "train": train, "test": test}

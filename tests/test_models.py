@@ -5,7 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sparkrisk.operators import boosting
+import numpy as np
+
+from sparkrisk.operators.learners import fit_stump_votes
+from sparkrisk.operators.local_trees import fit_local_boost, softmax
 from sparkrisk.operators.imputation import TreeImputer
 from sparkrisk.operators.learners import Fitted, fit_forest, fit_stumps, fit_boosted_trees, \
     BoostParams
@@ -39,18 +42,21 @@ def test_tree_imputer_laws(spark):
 
 
 def test_tree_imputer_with_many_classes(spark):
-    rows = [(i, float(i % 50), float((i % 50) * 10 + (i % 3)) if i % 5 else None)
-            for i in range(3000)]
+    """Each of 500 values is a class, and a number with fine cut points decides."""
+    rows = [(i, float(i % 1500), float(i % 1500 // 3) if i % 7 else None) for i in range(6000)]
     df = spark.createDataFrame(rows, "id long, x double, days double")
-    imp = TreeImputer("days", ["x"], max_direct_classes=20, target_buckets=8).fit(df)
-    assert imp.bucketed
-    out = imp.transform(df)
-    known = {r[0] for r in df.where("days IS NOT NULL").select("days").distinct().collect()}
-    filled = out.join(df.where("days IS NULL").select("id"), "id", "left_semi")
-    assert filled.where("days IS NULL").count() == 0
-    assert {r[0] for r in filled.select("days").distinct().collect()} <= known
-    per_x = filled.groupBy("x").agg(F.countDistinct("days").alias("k"))
-    assert per_x.where("k > 1").count() == 0
+    out = TreeImputer("days", ["x"]).fit(df).transform(df)
+    assert out.where("days is null or days != floor(x / 3)").count() == 0
+
+
+def test_tree_imputer_follows_rules_of_two_predictors(spark, tmp_path):
+    """No single split improves on this rule; the tree finds it all the same, and again
+    after saving and loading."""
+    rows = [(i % 2, i // 2 % 2, None if i % 7 == 0 else "same" if i % 2 == i // 2 % 2 else "other") for i in range(400)]
+    df = spark.createDataFrame(rows, "a int, b int, t string")
+    TreeImputer("t", ["a", "b"]).fit(df).save(str(tmp_path / "tree"))
+    out = TreeImputer.load(spark, str(tmp_path / "tree")).transform(df)
+    assert out.where("(t = 'same') != (a = b)").count() == 0
 
 
 def _learning_rows(spark, n=900, seed=9):
@@ -83,11 +89,79 @@ def test_learners_learn_and_reload(spark, kind, tmp_path):
     assert diff.count() == 0
 
 
-def test_stump_boost_stops_on_perfect_stump(spark):
-    rows = [(float(i % 2), i % 2) for i in range(100)]
-    df = spark.createDataFrame(rows, "x double, y int")
-    m = boosting.fit_stump_boost(df, ["x"], "y", 2, rounds=20)
-    assert len(m.stumps) == 1
+def test_stumps_stop_on_a_perfect_one():
+    y = np.arange(100) % 2
+    assert len(fit_stump_votes(y[:, None].astype(float), y, 2, rounds=20).trees) == 1
+
+
+def _plain_tree(x, g, h, depth, lam, gamma, least):
+    """A regression tree by trying every split of every node, as nested tuples."""
+    def score(mask):
+        return g[mask].sum() ** 2 / (h[mask].sum() + lam)
+
+    def grow(mask, left):
+        best = (gamma, None)
+        for j in range(x.shape[1]) if left else []:
+            for cut in np.unique(x[mask, j])[:-1]:
+                a, b = mask & (x[:, j] <= cut), mask & (x[:, j] > cut)
+                gain = score(a) + score(b) - score(mask)
+                if min(h[a].sum(), h[b].sum()) >= least and gain > best[0] + 1e-9:
+                    best = (gain, (j, cut, a, b))
+        if best[1] is None:
+            return -g[mask].sum() / (h[mask].sum() + lam)
+        j, cut, a, b = best[1]
+        return j, cut, grow(a, left - 1), grow(b, left - 1)
+
+    return grow(np.ones(len(g), dtype=bool), depth)
+
+
+def _as_tuples(tree, rate, node=0):
+    if tree.feature[node] < 0:
+        return tree.value[node] / rate
+    left = tree.left[node]
+    return (tree.feature[node], tree.threshold[node], _as_tuples(tree, rate, left), _as_tuples(tree, rate, left + 1))
+
+
+def _same(a, b):
+    if isinstance(a, tuple) != isinstance(b, tuple):
+        return False
+    return a[:2] == b[:2] and _same(a[2], b[2]) and _same(a[3], b[3]) if isinstance(a, tuple) else abs(a - b) < 1e-9
+
+
+@pytest.mark.parametrize("gamma", [0.0, 1.5])
+def test_boosted_trees_equal_a_plain_booster(gamma):
+    """Splits and leaves are those of a search over all splits, round by round."""
+    rng = np.random.default_rng(4)
+    x = rng.integers(0, 9, (150, 3)).astype(float)
+    y = ((x[:, 0] > 4).astype(int) + (x[:, 1] + rng.integers(0, 3, 150) > 6)).astype(int)
+    model = fit_local_boost(x, y, 3, rounds=4, depth=3, learning_rate=0.3, gamma=gamma)
+    margin = np.zeros((150, 3))
+    for trees in model.rounds:
+        p = softmax(margin)
+        for c, tree in enumerate(trees):
+            plain = _plain_tree(x, p[:, c] - (y == c), 2 * p[:, c] * (1 - p[:, c]), 3, 1.0, gamma, 1.0)
+            assert _same(_as_tuples(tree, 0.3), plain)
+            margin[:, c] += tree.predict(x)
+
+
+def test_search_ranks_settings(spark):
+    """One tree of one level cannot learn the rule that a deep one learns."""
+    from sparkrisk.operators.learners import ForestParams
+    from sparkrisk.operators.splitting import stratified_folds
+    from sparkrisk.operators.tuning import random_search
+    folded = stratified_folds(_learning_rows(spark), key_cols=["row_key"], n_folds=3)
+    rows = random_search("RF", folded, ["a", "b"], [ForestParams(1, 1), ForestParams(20, 10)], 3).collect()
+    assert [r["rank"] for r in rows] == [2, 1]
+    assert 0.95 < rows[1]["mean_f1"] <= 1 and rows[1]["std_f1"] < 0.1
+
+
+def test_importances_name_the_features_that_matter(spark):
+    df = _learning_rows(spark).withColumn("c", F.lit(1.0))
+    for fit in (fit_forest(df, ["a", "b", "c"]), fit_stumps(df, ["a", "b", "c"]),
+                fit_boosted_trees(df, ["a", "b", "c"], BoostParams(rounds=3))):
+        found = {r["feature"]: r for r in fit.importances().collect()}
+        assert found["c"]["importance"] == 0 and found["c"]["rank"] == 3
+        assert abs(sum(r["importance"] for r in found.values()) - 1) < 1e-9
 
 
 def test_streamed_scores_equal_batch_scores(spark, tmp_path):
