@@ -76,7 +76,8 @@ def multipliers(sizes: DataFrame, targets: DataFrame, precision: float = 1e-6, s
         .join(targets.select(F.col("source").alias("name"), "rank"), F.col("source").eqNullSafe(F.col("name"))) \
         .select("rank", "size", "n").checkpoint()
     least = counts.groupBy("rank").agg(F.min("size").alias("least"),
-                                       (F.sum(F.col("n") * F.col("size") * F.col("size")) / F.sum(F.col("n") * F.col("size"))).alias("unit"))
+                                       (F.sum(F.col("n") * F.col("size") * F.col("size").cast("decimal(20,0)")).cast("double")
+                                        / F.sum(F.col("n") * F.col("size"))).alias("unit"))
     z = F.col("least") / F.col("unit")
     state = targets.where("target > 0").join(least, "rank").select(
         *targets.columns, "unit", F.lit(0.0).alias("tilt"), F.lit(None).cast("double").alias("miss"),
@@ -85,8 +86,10 @@ def multipliers(sizes: DataFrame, targets: DataFrame, precision: float = 1e-6, s
     for _ in range(steps):
         rate, relative = _rate(F.col("tilt"), F.col("size") / F.col("unit")), F.col("size") / F.col("unit")
         words = F.col("n") * F.col("size") * rate
-        sums = counts.join(state.select("rank", "tilt", "unit"), "rank").groupBy("rank").agg(
-            F.sum(words).alias("taken"), F.sum(F.when(rate < MOST, words * relative).otherwise(0.0)).alias("slope"))
+        # Decimals add up to the same in any order, so that reruns agree.
+        sums = counts.join(state.select("rank", "tilt", "unit"), "rank").groupBy("rank").agg(*(
+            F.sum(x.cast("decimal(38,9)")).cast("double").alias(name) for name, x in (
+                ("taken", words), ("slope", F.when(rate < MOST, words * relative).otherwise(0.0)))))
         over = F.col("taken") > F.col("target")
         state = state.join(sums, "rank") \
             .withColumn("miss", F.abs(F.col("taken") / F.col("target") - 1)) \
