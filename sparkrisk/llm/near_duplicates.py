@@ -12,11 +12,11 @@ Groups of copies never become all of their pairs:
    if too few are left. Such documents drop out, and the same bound rejects pairs.
 3. In every bucket all documents are held against one hub only, the one with the
    smallest share of shingles of its own. Links become components.
-4. Only documents that did not join their hub are held against the rest of the
-   bucket, where that lies in another component.
+4. Only documents that did not join their hub are held against all that met the same
+   hub. Blocks of full sets are compared, and only true links come out.
 
-Candidates pass an estimate from their sketches, corrected for accidental agreement,
-and then the exact test on their full sets.
+Pairs with a hub pass an estimate from their sketches, corrected for accidental
+agreement, and then the exact test on their full sets.
 """
 
 from __future__ import annotations
@@ -110,6 +110,31 @@ def _sets(width: int):
     return run
 
 
+def _exact_links(percent: int):
+    """Links between two blocks of sets, by counting what each pair has in common."""
+    def run(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or columns.empty:
+            return pd.DataFrame({"a": [], "b": []})
+        words = np.unique(np.concatenate(rows["items"].to_list()))
+
+        def table(items: pd.Series) -> np.ndarray:
+            out = np.zeros((len(items), len(words)), dtype=np.float32)
+            for i, x in enumerate(items):
+                at = np.minimum(np.searchsorted(words, x), len(words) - 1)
+                out[i, at[words[at] == x]] = 1
+            return out
+
+        left, common = table(rows["items"]), []
+        for i in range(0, len(columns), 64):
+            common.append(left @ table(columns["items_b"].iloc[i:i + 64]).T)
+        common = np.concatenate(common, axis=1)
+        union = np.add.outer(rows["items"].str.len().to_numpy(), columns["items_b"].str.len().to_numpy()) - common
+        i, j = np.nonzero(common * 100 >= union * percent)
+        a, b = rows["id"].to_numpy()[i], columns["id_b"].to_numpy()[j]
+        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b]
+    return run
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """``key``, n_shingles and component_id for every row of ``docs``.
@@ -173,8 +198,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
                        F.col("hub.core").alias("core_h"))
     near_hub = shared.join(hubs, "bucket").where("id != hub").where(possible("n", "core", "n_h", "core_h")) \
         .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    tried = written("near_hub", near_hub)
-    links = written("hub_links", linked(tried))
+    links = written("hub_links", linked(near_hub))
     groups = components(links, "a", "b")
 
     def grouped(df: DataFrame, name: str) -> DataFrame:
@@ -182,16 +206,24 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
             .withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
 
     placed = written("grouped", grouped(grouped(shared.join(hubs.select("bucket", "hub"), "bucket"), "id"), "hub"))
-    apart = placed.where("id_group != hub_group") \
-        .select("bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("core").alias("core_a"),
-                F.col("id_group").alias("a_group"))
-    rest = placed.select("bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("core").alias("core_b"),
-                         F.col("id_group").alias("b_group"))
-    left_over = apart.join(rest, (apart["bucket"] == rest["bucket"]) & (F.col("a_group") != F.col("b_group"))
-                           & possible("n_a", "core_a", "n_b", "core_b")) \
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct() \
-        .join(tried, ["a", "b"], "left_anti")
-    links = written("links", links.union(linked(written("left_over", left_over))))
+    # A document apart from its hub may belong to any document that met the same one.
+    apart = placed.where("id_group != hub_group").select(F.col("hub_group").alias("field"), "id").distinct()
+    others = placed.select(F.col("id_group").alias("field"), "id").join(apart.select("field").distinct(), "field", "left_semi") \
+        .union(apart).distinct()
+    blocks = apart.groupBy("field").agg(F.ceil(F.count("*") / 128).alias("rows")) \
+        .join(others.groupBy("field").agg(F.ceil(F.count("*") / 512).alias("columns")), "field")
+
+    def dealt(df: DataFrame, own: str, across: str) -> DataFrame:
+        """Each document in its block, once for every block that it meets."""
+        return df.join(blocks, "field").join(sets, "id").select(
+            "field", "id", "items", F.pmod(F.xxhash64("id"), own).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1)).alias(across))
+
+    left = dealt(apart, "rows", "columns").toDF("field", "id", "items", "rows", "columns")
+    right = dealt(others, "columns", "rows").toDF("field_b", "id_b", "items_b", "columns_b", "rows_b")
+    left_over = left.groupBy("field", "rows", "columns").cogroup(right.groupBy("field_b", "rows_b", "columns_b")) \
+        .applyInPandas(_exact_links(percent), "a long, b long")
+    links = written("links", links.union(left_over.distinct()))
     groups = components(links, "a", "b")
 
     return sketches.join(classes.where("copies > 1").select("same", F.col("id").alias("first")), "same", "left") \
