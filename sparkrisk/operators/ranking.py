@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
+
 
 def rank_in_buckets(df: DataFrame, group: list[str], bucket: Column, order: list[Column],
                     name: str = "rank") -> DataFrame:
@@ -57,6 +59,16 @@ def bits_for(n_rows: int, rows_per_bucket: int = 1_000_000) -> int:
     return bits
 
 
+def in_ranges(df: DataFrame, n: int, order: list[str], name: str) -> DataFrame:
+    """``df`` with the number of the range of ``order`` that each row lies in.
+
+    Ends in a checkpoint: a range partitioning cuts by a sample, and a plan that uses
+    it twice may run it twice and cut at different places.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.repartitionByRange(n, *order).withColumn(name, F.spark_partition_id()).checkpoint()
+
+
 def dense_rank_values(values: DataFrame, group: str, order: list[str],
                       partitions: int | None = None, name: str = "code") -> DataFrame:
     """Zero-based dense rank of distinct values within each group.
@@ -66,7 +78,5 @@ def dense_rank_values(values: DataFrame, group: str, order: list[str],
     bucket, so large vocabularies are ranked across many tasks.
     """
     n = partitions or values.sparkSession.sparkContext.defaultParallelism
-    ordered = values.repartitionByRange(n, group, *order)
-    pid = F.spark_partition_id()
-    return rank_in_buckets(ordered, [group], pid, [F.col(c).asc_nulls_first() for c in order],
-                           name=name)
+    return rank_in_buckets(in_ranges(values, n, [group, *order], "__range"), [group], F.col("__range"),
+                           [F.col(c).asc_nulls_first() for c in order], name=name).drop("__range")

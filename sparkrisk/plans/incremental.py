@@ -6,9 +6,9 @@
   months a batch touches. Keeping "the greatest (REPORTED_AT, STATUS)" is
   commutative and idempotent, so batch order, batch splits and replays after a
   restart all give the same table.
-* :func:`refresh_risk_labels` keeps per-ID risk labels for a cutoff and, given
-  rows reported after it, recomputes only the IDs those rows touch, from their
-  whole history, so the result equals a full recomputation.
+* :func:`refresh_labels` keeps per-ID risk labels and recomputes only the IDs whose
+  history differs from what their label rests on, so that the result equals a full
+  recomputation.
 """
 
 from __future__ import annotations
@@ -97,8 +97,15 @@ def read_credit_months(spark: SparkSession, table_root: str) -> DataFrame | None
 
 # --- risk labels -----------------------------------------------------------------
 
-def _scores(credit: DataFrame) -> DataFrame:
-    return risk_score(credit)
+def _processed(credit: DataFrame) -> DataFrame:
+    """Number and digest of the history rows of every ID, whatever their order."""
+    return credit.groupBy("ID").agg(F.count("*").alias("seen_rows"),
+                                    F.bit_xor(F.xxhash64(*CREDIT_COLUMNS)).alias("seen_digest"),
+                                    F.max("REPORTED_AT").alias("last_report"))
+
+
+def _labels(credit: DataFrame) -> DataFrame:
+    return risk_score(credit).join(_processed(credit).drop("last_report"), "ID")
 
 
 def build_labels(spark: SparkSession, state_root: str, credit: DataFrame,
@@ -109,48 +116,35 @@ def build_labels(spark: SparkSession, state_root: str, credit: DataFrame,
     if rec is not None:
         return rec
     part = table.new_part_dir()
-    _scores(credit.where(F.col("REPORTED_AT") <= F.lit(cutoff))).write.parquet(part)
-    return table.commit({"labels": part}, {"cutoff": cutoff.isoformat(), "changed": None})
+    _labels(credit.where(F.col("REPORTED_AT") <= F.lit(cutoff))).write.parquet(part)
+    return table.commit({"labels": part}, {"cutoff": cutoff.isoformat()})
 
 
-def refresh_labels(spark: SparkSession, state_root: str, credit: DataFrame,
-                   new_cutoff: datetime.datetime | None = None) -> DataFrame:
-    """Bring the labels up to ``new_cutoff`` (all rows when None).
+def refresh_labels(spark: SparkSession, state_root: str, credit: DataFrame) -> DataFrame:
+    """Bring the labels up to all rows of ``credit``: ID, risk_score, risk_level and
+    changed, true for IDs with a row reported after the cutoff of the first state.
 
-    Only IDs with a row reported after the recorded cutoff are recomputed, from
-    their whole history (a semi-join), and merged with the untouched labels.
-    Refreshing to a cutoff already recorded changes nothing.
+    The state keeps the number and a digest of the rows that each label rests on. IDs
+    where these differ, because of new, late or first rows, are recomputed from their
+    whole history; if there are none, nothing is written.
     """
     table = VersionedTable(spark, state_root)
     rec = table.latest()
     if rec is None:
         raise ValueError("no label state; call build_labels first")
-    old_cutoff = datetime.datetime.fromisoformat(rec["cutoff"])
-    target = new_cutoff.isoformat() if new_cutoff else "all"
-    if rec.get("target") == target:
-        return _read_labels(spark, rec)
-    after = credit.where(F.col("REPORTED_AT") > F.lit(old_cutoff))
-    if new_cutoff is not None:
-        after = after.where(F.col("REPORTED_AT") <= F.lit(new_cutoff))
-        scope = credit.where(F.col("REPORTED_AT") <= F.lit(new_cutoff))
-    else:
-        scope = credit
-    touched = after.select("ID").distinct()
-    fresh = _scores(scope.join(touched, "ID", "left_semi"))
-    prior = spark.read.parquet(rec["parts"]["labels"]).join(touched, "ID", "left_anti")
+    cutoff = datetime.datetime.fromisoformat(rec["cutoff"])
+    known = spark.read.parquet(rec["parts"]["labels"])
+    rows = _processed(credit.where(F.col("ID").isNotNull()))
+    old = known.select("ID", F.col("seen_rows").alias("rows"), F.col("seen_digest").alias("digest"))
+    touched = rows.join(old, "ID", "left").where(
+        ~F.col("seen_rows").eqNullSafe(F.col("rows")) | ~F.col("seen_digest").eqNullSafe(F.col("digest"))).select("ID")
     part = table.new_part_dir()
-    prior.unionByName(fresh).write.parquet(part)
-    changed = table.new_part_dir()
-    touched.write.parquet(changed)
-    new_rec = table.commit({"labels": part, "changed": changed},
-                           {"cutoff": (new_cutoff or old_cutoff).isoformat(),
-                            "target": target, "previous_cutoff": old_cutoff.isoformat()})
-    return _read_labels(spark, new_rec)
-
-
-def _read_labels(spark: SparkSession, rec: dict) -> DataFrame:
-    labels = spark.read.parquet(rec["parts"]["labels"])
-    changed = spark.read.parquet(rec["parts"]["changed"]).withColumn("changed", F.lit(True))
-    return (labels.join(changed, "ID", "left")
-            .select("ID", "risk_score", "risk_level",
-                    F.coalesce("changed", F.lit(False)).alias("changed")))
+    touched.write.parquet(f"{part}/touched")
+    touched = spark.read.parquet(f"{part}/touched")
+    if not touched.isEmpty():
+        known.join(touched, "ID", "left_anti").unionByName(_labels(credit.join(touched, "ID", "left_semi"))) \
+            .write.parquet(f"{part}/labels")
+        table.commit({"labels": f"{part}/labels"}, {"cutoff": rec["cutoff"]})
+        known = spark.read.parquet(f"{part}/labels")
+    return known.join(rows.select("ID", (F.col("last_report") > F.lit(cutoff)).alias("changed")), "ID") \
+        .select("ID", "risk_score", "risk_level", "changed")

@@ -57,6 +57,13 @@ def test_refresh_equals_full_recomputation(spark, tmp_path):
     full = risk_score(feed)
     assert _sorted(out.select("ID", "risk_score", "risk_level")) == _sorted(full)
     assert _sorted(out) == _sorted(again)
+    # A late row of a known ID, a new row, and an ID that was not there before.
+    known = feed.where("REPORTED_AT <= '2026-11-01'").select("ID").first()["ID"]
+    late, new = (datetime.datetime(2026, m, 2, tzinfo=datetime.timezone.utc) for m in (6, 12))
+    more = feed.unionByName(spark.createDataFrame([(known, -3, "5", late), (known, 0, "5", new), (77, 0, "5", late)], feed.schema))
+    later = refresh_labels(spark, root, more)
+    assert _sorted(later.select("ID", "risk_score", "risk_level")) == _sorted(risk_score(more))
+    assert {r["ID"]: r["changed"] for r in later.where(F.col("ID").isin(known, 77)).collect()} == {known: True, 77: False}
 
 
 def _write_files(feed, folder, n):
