@@ -498,10 +498,13 @@ def gradient_boost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _resampled(spark, data_dir) -> DataFrame:
     """Encoded rows grown by SMOTE and cleaned by edited nearest neighbours."""
+    from .operators.resampling import check_classes
     from .plans.training import resample, written
 
     def build(run_dir):
-        written(resample(_encoded(spark, data_dir)), f"{run_dir}/resampled")
+        rows = _encoded(spark, data_dir)
+        levels = [r[0] for r in rows.select("risk_level").distinct().collect()]
+        check_classes(written(resample(rows), f"{run_dir}/resampled"), "risk_level", levels)
         return f"{run_dir}/resampled"
     return _session_table(spark, data_dir, "resampled", build)
 
@@ -532,45 +535,21 @@ def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random search (10 forest, 20 boosted-tree settings, 5 folds); refit best; test metrics."""
-    from .plans.training import RunSettings, evaluate, tune_two, written
+    from .plans.training import evaluate, written
     run = new_run_dir(spark, "tune-models")
-    train, test = _resampled_split(spark, data_dir, run)
-    tuned, scores = tune_two(train, run, RunSettings())
-    preds = {n: written(m.predict(test), f"{run}/predictions/{n}") for n, m in tuned.items()}
+    _, test = _resampled_split(spark, data_dir, run)
+    tuned = {f"{kind}_Tuned": _tuned(spark, data_dir, kind) for kind in ("RF", "XGB")}
+    preds = {n: written(m.predict(test), f"{run}/predictions/{n}") for n, (m, *_) in tuned.items()}
     _, summary = evaluate(preds)
-    best = scores.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("n_settings"),
-                                       F.max("mean_f1").alias("cv_f1"))
-    best = best.withColumn("model", F.concat(F.col("model"), F.lit("_Tuned")))
-    return summary.join(best, "model").select("model", "n_settings", "cv_f1", "f1_score",
-                                              "roc_auc")
+    scores = tuned["RF_Tuned"][1].unionByName(tuned["XGB_Tuned"][1])
+    best = scores.groupBy(F.concat("model", F.lit("_Tuned")).alias("model")).agg(
+        F.count(F.lit(1)).cast("int").alias("n_settings"), F.max("mean_f1").alias("cv_f1"))
+    return summary.join(best, "model").select("model", "n_settings", "cv_f1", "f1_score", "roc_auc")
 
 
 def random_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold weighted F1 of every drawn setting, ranked per learner."""
-    from .operators.tuning import draw_boost_settings, draw_forest_settings, random_search
-    from .plans.training import written
-    run = new_run_dir(spark, "search")
-    train, _ = _resampled_split(spark, data_dir, run)
-    folded = written(splitting.stratified_folds(train, key_cols=["row_key"]), f"{run}/folds")
-    rf = random_search("RF", folded, FEATURES, draw_forest_settings())
-    xgb = random_search("XGB", folded, FEATURES, draw_boost_settings())
-    return written(rf.unionByName(xgb), f"{run}/scores")
-
-
-def _tuned_forest(spark, data_dir, run):
-    """Encoder and forest tuned by the forest half of the random search."""
-    from .operators.learners import fit_forest
-    from .operators.tuning import draw_forest_settings, random_search
-    from .plans.training import written
-    train, test = _resampled_split(spark, data_dir, run)
-    folded = written(splitting.stratified_folds(train, key_cols=["row_key"]), f"{run}/folds")
-    settings = draw_forest_settings()
-    scores = written(random_search("RF", folded, FEATURES, settings), f"{run}/forest_scores")
-    best = settings[scores.where("rank = 1").first()["setting"] - 1]
-    model = fit_forest(train, FEATURES, best)
-    model.save(f"{run}/models/RF_Tuned")
-    _encoder(spark, data_dir).save(f"{run}/encoder")
-    return model
+    return _tuned(spark, data_dir, "RF")[1].unionByName(_tuned(spark, data_dir, "XGB")[1])
 
 
 def _input_fingerprint(spark, data_dir, tables) -> str:
@@ -589,37 +568,51 @@ def _input_fingerprint(spark, data_dir, tables) -> str:
     return hashlib.sha256("\n".join(sorted(parts)).encode()).hexdigest()[:24]
 
 
-def _scoring_models(spark, data_dir):
-    """The fitted encoder and tuned forest for these inputs, loaded from the
-    model store when a finished training run exists, trained and published
-    there otherwise. Runs are keyed by the input files, never overwritten, and
-    marked ready only after every model is saved."""
+#: Part of the model store's key: raise it when encoders, resampling or learners change.
+MODEL_VERSION = 2
+
+
+def _tuned(spark, data_dir, kind):
+    """The tuned model of ``kind`` (RF or XGB) for these inputs, the scores of its
+    search, and the folder of the run, which holds the fitted encoder too.
+
+    Loaded from the model store if a finished search is there, else searched and
+    published. Runs are keyed by input files, settings and ``MODEL_VERSION``, never
+    overwritten, and marked ready only after everything is saved."""
+    import hashlib
+
     from .operators.learners import Fitted
-    from .operators.pipeline import FeatureEncoder
+    from .plans.training import RunSettings, tune
     from .session import warehouse_root
     key = _input_fingerprint(spark, data_dir, ["application_record", "credit_record"])
-    store = f"{warehouse_root(spark)}/model-store/{key}"
+    settings = hashlib.sha256(repr((RunSettings(), MODEL_VERSION)).encode()).hexdigest()[:12]
+    store = f"{warehouse_root(spark)}/model-store/{key}-{settings}-{kind}"
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     ready = jvm.org.apache.hadoop.fs.Path(f"{store}/READY")
-    fs = ready.getFileSystem(conf)
+    fs = ready.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(ready):
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(ready), "UTF-8"))
-        run = reader.readLine()
-        reader.close()
+        run = spark.read.text(f"{store}/READY").first()[0]
     else:
-        run = new_run_dir(spark, "scoring-models")
-        _tuned_forest(spark, data_dir, run)
+        run = new_run_dir(spark, f"tuned-{kind.lower()}")
+        train, _ = _resampled_split(spark, data_dir, run)
+        tune(kind, train, run, RunSettings())
+        _encoder(spark, data_dir).save(f"{run}/encoder")
         tmp = jvm.org.apache.hadoop.fs.Path(f"{store}/.ready-{run.rsplit('-', 1)[-1]}")
         out = fs.create(tmp, False)
         out.write(bytearray(run.encode("utf-8")))
         out.close()
         if not fs.rename(tmp, ready):      # another run published first: use it
             fs.delete(tmp, False)
-            return _scoring_models(spark, data_dir)
-    encoder = FeatureEncoder.load(spark, f"{run}/encoder")
-    model = Fitted.load("forest", f"{run}/models/RF_Tuned", FEATURES)
-    return encoder, model
+            return _tuned(spark, data_dir, kind)
+    return (Fitted.load("forest" if kind == "RF" else "trees", f"{run}/models/{kind}_Tuned", FEATURES),
+            spark.read.parquet(f"{run}/search_scores/{kind}"), run)
+
+
+def _scoring_models(spark, data_dir):
+    """The fitted encoder and the tuned forest."""
+    from .operators.pipeline import FeatureEncoder
+    model, _, run = _tuned(spark, data_dir, "RF")
+    return FeatureEncoder.load(spark, f"{run}/encoder"), model
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -646,7 +639,8 @@ def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans.training import train_and_report as run_all
     run = new_run_dir(spark, "train-and-report")
     apps = read_table_keyed(spark, data_dir, "application_record")
-    return run_all(spark, apps, _credit(spark, data_dir), run)["comparison"]
+    return run_all(spark, apps, _credit(spark, data_dir), run,
+                   requests=read_table(spark, data_dir, "scoring_requests"))["comparison"]
 
 
 def train_and_report_split_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,13 +51,51 @@ class Blocks:
 
     cuts: list[np.ndarray]
     bins: np.ndarray
+    starts: np.ndarray
+    feature_of: np.ndarray
+    values: np.ndarray  # the cut above each bin; the last bin of a feature has none
 
     @classmethod
     def of(cls, x: np.ndarray) -> Blocks:
         cuts = [_cuts(x[:, j]) for j in range(x.shape[1])]
-        starts = np.cumsum([0, *(len(c) + 1 for c in cuts[:-1])])
+        widths = np.array([len(c) + 1 for c in cuts])
+        starts = np.cumsum(widths) - widths
         return cls(cuts, np.stack([np.searchsorted(c, x[:, j]) + s for j, (c, s) in
-                                   enumerate(zip(cuts, starts, strict=True))], axis=1).astype(np.int64))
+                                   enumerate(zip(cuts, starts, strict=True))], axis=1).astype(np.int64),
+                   starts, np.repeat(np.arange(len(cuts)), widths), np.concatenate([np.append(c, np.nan) for c in cuts]))
+
+    def usable(self, allowed: np.ndarray) -> np.ndarray:
+        """Bins of the allowed features that have a cut above them."""
+        return np.isin(self.feature_of, allowed) & ~np.isnan(self.values)
+
+
+def _by_table(data: Blocks, rows, at, allowed, g, h, count: int):
+    """Cuts of ``count`` nodes in order, as (node, bin, G below, H below), from a table
+    of all bins for every node."""
+    size = len(data.feature_of)
+    index = (at[:, None] * size + data.bins[rows][:, allowed]).ravel()
+    below = []
+    for w in (g, h):
+        run = np.cumsum(np.bincount(index, np.repeat(w[rows], len(allowed)), count * size).reshape(count, size), axis=1)
+        below.append((run - np.where(data.starts > 0, run[:, data.starts - 1], 0.0)[:, data.feature_of])[:, data.usable(allowed)])
+    bins = np.flatnonzero(data.usable(allowed))
+    return np.repeat(np.arange(count), len(bins)), np.tile(bins, count), below[0].ravel(), below[1].ravel()
+
+
+def _by_rows(data: Blocks, rows, at, allowed, g, h):
+    """The same for small nodes, from the sorted values of their rows."""
+    size = len(data.feature_of)
+    key = (at[:, None] * size + data.bins[rows][:, allowed]).ravel()
+    order = np.argsort(key)
+    key, cell = key[order], rows[order // len(allowed)]
+    group = key // size * len(data.cuts) + data.feature_of[key % size]
+    cut = np.flatnonzero((key[1:] != key[:-1]) & (group[1:] == group[:-1]))
+    start = np.searchsorted(group, group[cut])
+    below = []
+    for w in (g, h):
+        run = np.cumsum(w[cell])
+        below.append(run[cut] - np.where(start > 0, run[start - 1], 0.0))
+    return key[cut] // size, key[cut] % size, *below
 
 
 def grow_tree(data: Blocks, g: np.ndarray, h: np.ndarray, rows: np.ndarray, allowed: np.ndarray, depth: int,
@@ -68,64 +106,39 @@ def grow_tree(data: Blocks, g: np.ndarray, h: np.ndarray, rows: np.ndarray, allo
     gain, is largest, if that exceeds ``gamma`` and both sides weigh enough. Ties go to
     the earlier feature, then to the smaller value.
     """
-    widths = np.array([len(c) + 1 for c in data.cuts])
-    starts = np.cumsum(widths) - widths
-    size = int(widths.sum())
-    feature_of = np.repeat(np.arange(len(widths)), widths)
-    usable = np.isin(feature_of, allowed)
-    usable[starts + widths - 1] = False  # nothing lies above the last value
-    bins = data.bins[:, allowed]
-
-    nodes = {"feature": [-1], "threshold": [0.0], "left": [0], "gain": [0.0], "G": [g[rows].sum()], "H": [h[rows].sum()]}
-    at = np.zeros(len(rows), dtype=np.int64)  # place among the open nodes
-    open_nodes = [0]
-    for _ in range(depth):
-        if not open_nodes:
+    at = np.zeros(len(rows), dtype=np.int64)  # place among the nodes of the level
+    total_g, total_h, first, levels = np.array([g[rows].sum()]), np.array([h[rows].sum()]), 0, []
+    for level in range(depth + 1):
+        n = len(total_g)
+        feature, threshold, left, gain = np.full(n, -1), np.zeros(n), np.zeros(n, dtype=np.int64), np.zeros(n)
+        levels.append((feature, threshold, left, -total_g / (total_h + reg_lambda + 1e-12), gain))
+        first += n
+        if level == depth or not len(rows):
+            break
+        if n * len(data.feature_of) < 4 * len(rows) * len(allowed):
+            node, cut, gl, hl = _by_table(data, rows, at, allowed, g, h, n)
+        else:
+            node, cut, gl, hl = _by_rows(data, rows, at, allowed, g, h)
+        gr, hr = total_g[node] - gl, total_h[node] - hl
+        fits = (hl >= max(min_child_weight, 1e-12)) & (hr >= max(min_child_weight, 1e-12))
+        node, cut, gl, hl, gr, hr = (v[fits] for v in (node, cut, gl, hl, gr, hr))
+        score = gl**2 / (hl + reg_lambda) + gr**2 / (hr + reg_lambda) - (total_g**2 / (total_h + reg_lambda))[node]
+        better = np.flatnonzero(score > max(gamma, 1e-9))
+        if not len(better):
             break
-        # Rows are in the order of their nodes, so that a slice holds whole ones.
-        order = np.argsort(at, kind="stable")
-        rows, at = rows[order], at[order]
-        step = max(1, 4_000_000 // size)
-        next_open: list[int] = []
-        place = np.full(len(rows), -1, dtype=np.int64)
-        for first in range(0, len(open_nodes), step):
-            count = min(step, len(open_nodes) - first)
-            lo, hi = np.searchsorted(at, [first, first + count])
-            part, local = rows[lo:hi], at[lo:hi] - first
-            index = (local[:, None] * size + bins[part]).ravel()
-            sums = [np.bincount(index, np.repeat(w[part], len(allowed)), count * size).reshape(count, size)
-                    for w in (g, h)]
-            totals = [np.array([nodes[k][n] for n in open_nodes[first:first + count]])[:, None] for k in "GH"]
-            left = []
-            for s in sums:
-                run = np.cumsum(s, axis=1)
-                before = np.where(starts > 0, run[:, starts - 1], 0.0)
-                left.append(run - before[:, feature_of])
-            (gl, hl), (gt, ht) = left, totals
-            gr, hr = gt - gl, ht - hl
-            with np.errstate(divide="ignore", invalid="ignore"):
-                gain = gl**2 / (hl + reg_lambda) + gr**2 / (hr + reg_lambda) - gt**2 / (ht + reg_lambda)
-            fits = usable & (hl >= min_child_weight) & (hr >= min_child_weight) & (hl > 1e-12) & (hr > 1e-12)
-            gain = np.where(fits, gain, -np.inf)
-            best = gain.argmax(axis=1)
-            split = np.full(count, -1, dtype=np.int64)
-            for i, b in enumerate(best):
-                if gain[i, b] > max(gamma, 1e-9):
-                    node, j = open_nodes[first + i], int(feature_of[b])
-                    nodes["feature"][node] = j
-                    nodes["threshold"][node] = float(data.cuts[j][b - starts[j]])
-                    nodes["left"][node] = len(nodes["feature"])
-                    nodes["gain"][node] = float(gain[i, b])
-                    split[i] = len(next_open)
-                    next_open += [nodes["left"][node], nodes["left"][node] + 1]
-                    for side_g, side_h in ((gl[i, b], hl[i, b]), (gr[i, b], hr[i, b])):
-                        for k, v in (("feature", -1), ("threshold", 0.0), ("left", 0), ("gain", 0.0), ("G", side_g), ("H", side_h)):
-                            nodes[k].append(v)
-            right = data.bins[part, feature_of[best][local]] > best[local]
-            place[lo:hi] = np.where(split[local] >= 0, split[local] + right, -1)
-        rows, at, open_nodes = rows[place >= 0], place[place >= 0], next_open
-    value = -np.array(nodes["G"]) / (np.array(nodes["H"]) + reg_lambda + 1e-12)
-    return Tree(np.array(nodes["feature"]), np.array(nodes["threshold"]), np.array(nodes["left"]), value, np.array(nodes["gain"]))
+        best = better[np.lexsort((-score[better], node[better]))]
+        best = best[np.r_[True, np.diff(node[best]) > 0]]
+        split = node[best]
+        feature[split], gain[split] = data.feature_of[cut[best]], score[best]
+        threshold[split] = data.values[cut[best]]
+        left[split] = first + 2 * np.arange(len(split))
+        place, limit = np.full(n, -1), np.zeros(n, dtype=np.int64)
+        place[split], limit[split] = 2 * np.arange(len(split)), cut[best]
+        kept = place[at] >= 0
+        rows, at = rows[kept], at[kept]
+        at = place[at] + (data.bins[rows, feature[at]] > limit[at])
+        total_g, total_h = (np.stack(pair, axis=1).ravel() for pair in ((gl[best], gr[best]), (hl[best], hr[best])))
+    return Tree(*(np.concatenate(part) for part in zip(*levels, strict=True)))
 
 
 @dataclass

@@ -19,6 +19,7 @@ from ..operators.learners import (BoostParams, Fitted, as_evaluation, fit_booste
 from ..operators.pipeline import FeatureEncoder, impute_missing_values
 from ..operators.resampling import check_classes, edited_neighbours, smote
 from ..operators.risk import label_applicants
+from ..operators.scoring import score_requests
 from ..operators.splitting import stratified_folds, stratified_split
 from ..operators.tuning import draw_boost_settings, draw_forest_settings, random_search
 from ..sources.schemas import FEATURES, RISK_LEVELS
@@ -91,31 +92,26 @@ def train_three(train: DataFrame, test: DataFrame, run: str, s: RunSettings) ->
     return models
 
 
-def tune_two(train: DataFrame, run: str, s: RunSettings):
-    folded = written(stratified_folds(train, key_cols=["row_key"], n_folds=s.folds, seed=s.seed),
-                     f"{run}/folds")
-    rf_scores = random_search("RF", folded, FEATURES, draw_forest_settings(s.forest_settings,
-                                                                             s.seed),
-                              s.folds)
-    xgb_scores = random_search("XGB", folded, FEATURES, draw_boost_settings(s.boost_settings,
-                                                                              s.seed),
-                               s.folds)
-    scores = written(rf_scores.unionByName(xgb_scores), f"{run}/search_scores")
-    best_rf = draw_forest_settings(s.forest_settings, s.seed)[
-        scores.where("model = 'RF' AND rank = 1").first()["setting"] - 1]
-    best_xgb = draw_boost_settings(s.boost_settings, s.seed)[
-        scores.where("model = 'XGB' AND rank = 1").first()["setting"] - 1]
-    tuned = {"RF_Tuned": fit_forest(train, FEATURES, best_rf, seed=s.seed),
-             "XGB_Tuned": fit_boosted_trees(train, FEATURES, best_xgb, seed=s.seed)}
-    for name, m in tuned.items():
-        m.save(f"{run}/models/{name}")
-    return tuned, scores
+def tune(kind: str, train: DataFrame, run: str, s: RunSettings) -> tuple[Fitted, DataFrame]:
+    """Search the settings of ``kind``, RF or XGB, and refit the best on all of ``train``.
+
+    Writes and returns the scores of every setting; the model is saved as
+    ``<kind>_Tuned``."""
+    folded = written(stratified_folds(train, key_cols=["row_key"], n_folds=s.folds, seed=s.seed), f"{run}/folds/{kind}")
+    settings = draw_forest_settings(s.forest_settings, s.seed) if kind == "RF" else draw_boost_settings(s.boost_settings, s.seed)
+    scores = written(random_search(kind, folded, FEATURES, settings, s.folds), f"{run}/search_scores/{kind}")
+    best = settings[scores.where("rank = 1").first()["setting"] - 1]
+    model = (fit_forest if kind == "RF" else fit_boosted_trees)(train, FEATURES, best, seed=s.seed)
+    model.save(f"{run}/models/{kind}_Tuned")
+    return model, scores
 
 
 def train_and_report(spark: SparkSession, applications: DataFrame, credit: DataFrame, run: str,
-                     s: RunSettings | None = None, split_first: bool = False) -> dict:
-    """Label, impute, encode, resample, split, train three models, tune two and
-    report. ``applications`` must carry ``row_key`` (see sources.with_row_key)."""
+                     s: RunSettings | None = None, split_first: bool = False,
+                     requests: DataFrame | None = None) -> dict:
+    """Label, impute, encode, resample, split, train three models, tune two, report,
+    and score ``requests``, if there are any, with the tuned forest. ``applications``
+    must carry ``row_key`` (see sources.with_row_key)."""
     s = s or RunSettings()
     labelled = written(label_applicants(applications, credit, keep=["row_key"]),
                        f"{run}/labelled")
@@ -128,6 +124,7 @@ def train_and_report(spark: SparkSession, applications: DataFrame, credit: DataF
         test_feats = written(encoder.transform(test_rows, keep=["row_key", "ID", "risk_level"]),
                              f"{run}/test_features")
         train = written(resample(train_feats, s.seed), f"{run}/train")
+        check_classes(train, "risk_level", RISK_LEVELS)
         test = test_feats.withColumn("is_synthetic", F.lit(False))
     else:
         encoder, feats = encode_labelled(labelled, run, s.seed)
@@ -138,13 +135,18 @@ def train_and_report(spark: SparkSession, applications: DataFrame, credit: DataF
         train = flagged.where(~F.col("is_test"))
         test = flagged.where(F.col("is_test"))
     models = train_three(train, test, run, s)
-    tuned, scores = tune_two(train, run, s)
-    models.update(tuned)
+    searched = {kind: tune(kind, train, run, s) for kind in ("RF", "XGB")}
+    models.update({f"{kind}_Tuned": model for kind, (model, _) in searched.items()})
+    scores = searched["RF"][1].unionByName(searched["XGB"][1])
     preds = {n: written(models[n].predict(test), f"{run}/predictions/{n}") for n in MODEL_ORDER}
     ev, summary = evaluate(preds)
     write_reports(ev, run)
     for name in MODEL_ORDER:
         models[name].importances().write.parquet(f"{run}/importances/{name}")
+    if requests is not None:
+        scored, rejected = score_requests(requests, applications, encoder, models["RF_Tuned"])
+        rejected.write.parquet(f"{run}/rejected_requests")
+        scored.write.parquet(f"{run}/scored_requests")
     comparison = written(summary.select("model", "f1_score", "roc_auc"), f"{run}/comparison")
     return {"encoder": encoder, "models": models, "scores": scores, "comparison": comparison,
             "summary": summary, "train": train, "test": test}

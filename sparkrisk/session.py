@@ -59,7 +59,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster.
 
     ``spark.checkpoint.dir`` is read from the session. Only when it is unset (a
-    bare local session) a folder below the system temp dir is chosen and
+    session in local mode) a folder below the system temp dir is chosen and
     registered, so that ``DataFrame.checkpoint()`` works.
     """
     sc = spark.sparkContext
@@ -68,6 +68,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         import tempfile
         configured = os.path.join(tempfile.gettempdir(), "sparkrisk-checkpoints")
     sc.setCheckpointDir(configured)
