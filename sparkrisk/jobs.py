@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .operators import features as feat
-from .operators import metrics, outliers, quality, risk, splitting
+from .operators import metrics, outliers, portfolio, quality, risk, splitting
 from .operators import encoding
 from .operators.encoding import OrdinalEncoderModel
 from .session import new_run_dir
@@ -73,6 +73,27 @@ def risk_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.risk_by_segment(_labelled(spark, data_dir))
 
 
+def segment_default_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of High Risk labels per income type, education and ten years of age."""
+    return portfolio.segment_default_rates(_labelled(spark, data_dir))
+
+
+def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often accounts move from one repayment status to another from month to month."""
+    from .plans.incremental import latest_per_month
+    return portfolio.status_roll_rates(latest_per_month(_credit(spark, data_dir)))
+
+
+def risk_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Risk score and level of every ID as they stood in each month."""
+    return portfolio.risk_level_history(_credit(spark, data_dir))
+
+
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against observed share per model, risk level and tenth of the probability."""
+    return portfolio.calibration_report(_evaluation(spark, data_dir))
+
+
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights of the risk levels."""
     return risk.class_weights(_labelled(spark, data_dir))
