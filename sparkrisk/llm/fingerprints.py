@@ -33,29 +33,32 @@ class WeightedSampler:
     ``remember`` bounds the number of kept words; it affects speed only.
     """
 
-    def __init__(self, slots: int = SLOTS, remember: int = 80_000):
+    def __init__(self, slots: int = SLOTS, remember: int = 200_000):
         self.slots, self.remember = slots, remember
-        steps = np.arange(1, 3 * slots + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        self.seeds = mix(steps).reshape(3, slots)
+        self.seeds = mix(np.arange(1, slots + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
         self.table = np.empty((remember, slots), dtype=np.uint64)
+        self.block = np.empty((min(2048, remember // 8), slots), dtype=np.uint64)
         self.rows: dict[tuple[bytes, int], int] = {}
         self.hashes: dict[bytes, int] = {}
 
     def keys(self, hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """One 64-bit key per word and slot: the sampling key, as an ordered
         integer, in the upper half and the sample's identity in the lower."""
-        draws = [mix(hashes[:, None] ^ s[None, :]) for s in self.seeds]
-        low = [((d & np.uint64(0xFFFFFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-32)
-               for d in draws]
-        high = [((d >> np.uint64(32)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-32)
-                for d in draws[:2]]
-        r = -np.log(low[0] * high[0])
-        log_c = np.log(-np.log(low[1] * high[1]))
-        t = np.floor(np.log(weights.astype(np.float32))[:, None] / r + low[2])
-        log_a = (log_c - r * (t - low[2]) - r).astype(np.float32)
+        draws = [mix(hashes[:, None] ^ self.seeds)]
+        for factor in (0xD1342543DE82EF95, 0xAF251AF3B0F025B5):
+            draws.append((draws[-1] ^ (draws[-1] >> np.uint64(29))) * np.uint64(factor))
+        # Two uniform variates from the halves of each 64-bit hash.
+        (r1, r2), (c1, c2), (shift, _) = (
+            np.moveaxis((d.view(np.uint32).astype(np.float32) + np.float32(0.5)).reshape(*d.shape, 2), 2, 0)
+            * np.float32(2.0**-32) for d in draws)
+        r = -np.log(r1 * r2)
+        log_c = np.log(-np.log(c1 * c2))
+        t = np.floor(np.log(weights.astype(np.float32))[:, None] / r + shift)
+        log_a = log_c - r * (t - shift) - r
         bits = log_a.view(np.uint32)
         ordered = np.where(bits >> 31, ~bits, bits | np.uint32(0x80000000)).astype(np.uint64)
-        identity = mix(draws[2] ^ t.astype(np.int64).view(np.uint64)) >> np.uint64(32)
+        step = t.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        identity = (draws[2] + (step & np.uint64(0xFFFFFFFF00000000))) >> np.uint64(32)
         return (ordered << np.uint64(32)) | identity
 
     def learn(self, terms: list[tuple[bytes, int]]) -> None:
@@ -75,13 +78,15 @@ class WeightedSampler:
                 new = terms
             self.learn(new)
             rows = [self.rows[x] for x in terms]
-        return self.table[rows].min(axis=0)
+        found = self.block[:len(rows)]
+        np.take(self.table, rows, axis=0, out=found, mode="clip")
+        return found.min(axis=0)
 
     def fingerprint(self, text: bytes | None) -> str:
         terms = list(Counter(words(text)).items())
         if not terms:
             return "0" * (CODE * self.slots)
-        block = self.remember // 8
+        block = len(self.block)
         best = self.lowest(terms[:block])
         for i in range(block, len(terms), block):
             best = np.minimum(best, self.lowest(terms[i:i + block]))
