@@ -590,7 +590,7 @@ def _input_fingerprint(spark, data_dir, tables) -> str:
 
 
 #: Part of the model store's key: raise it when encoders, resampling or learners change.
-MODEL_VERSION = 2
+MODEL_VERSION = 3
 
 
 def _tuned(spark, data_dir, kind):

@@ -155,6 +155,28 @@ def test_search_ranks_settings(spark):
     assert 0.95 < rows[1]["mean_f1"] <= 1 and rows[1]["std_f1"] < 0.1
 
 
+def test_search_scores_cover_all_held_out_rows(spark, monkeypatch):
+    """Models learn from a share of the rows and are scored on every row of their fold."""
+    from sparkrisk.operators import learners
+    from sparkrisk.operators.splitting import stratified_folds
+    folded = stratified_folds(_learning_rows(spark), key_cols=["row_key"], n_folds=2).persist()
+    monkeypatch.setattr(learners, "TRAINING_ROWS", folded.count() // 8)
+    monkeypatch.setattr(learners, "SCORED_ROWS", 50)
+    x, y = learners.training_block(folded, ["a", "b", "fold"])
+    rows = folded.select("a", "b", "fold", learners.class_id().cast("int").alias("y")).toPandas()
+    assert len(y) < len(rows) / 4
+    settings = [learners.ForestParams(5, 3), learners.BoostParams(rounds=3, max_depth=2)]
+    found = learners.search_scores(folded, ["a", "b"], settings, 2).set_index(["setting", "fold"])["f1"]
+    assert len(found) == 4
+    for fold in (0, 1):
+        out, held = x[:, 2] != fold, rows[rows["fold"] == fold]
+        forest = learners.LocalForest(3, learners._forest_trees(x[out, :2], y[out], settings[0], [42 * 1_000_003 + t for t in range(5)]))
+        for i, model in enumerate((forest, learners._boosted(x[out, :2], y[out], settings[1], 42))):
+            table = np.zeros((3, 3))
+            np.add.at(table, (held["y"], model.predict(held[["a", "b"]].to_numpy(float)).argmax(axis=1)), 1)
+            assert abs(found[i, fold] - learners.f1_weighted(table)) < 1e-12
+
+
 def test_importances_name_the_features_that_matter(spark):
     df = _learning_rows(spark).withColumn("c", F.lit(1.0))
     for fit in (fit_forest(df, ["a", "b", "c"]), fit_stumps(df, ["a", "b", "c"]),
