@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from sparkrisk.operators.local_trees import Tree, fit_local_boost
 from sparkrisk.session import share_package
 
-#: Comments, elements whose content is no text, other markup (also cut off at the end), text.
+#: Comments, empty drawings, elements whose content is no text, other markup (also cut off at the end), text.
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)
-    | <(script|style|noscript|template|svg|title|select|textarea|iframe)\b.*?(?:</\1\s*>|\Z)
-    | <(/?)([a-z][a-z0-9]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)
+    | <svg(?=[\s/>])(?:"[^"]*"|'[^']*'|[^>"'])*+(?<=/)>
+    | <(script|style|noscript|template|svg|title|select|textarea|iframe)(?=[\s/>]|\Z).*?(?:</\1\s*>|\Z)
+    | <(/?)([a-z][\w.:-]*)((?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)
     | <[!?/][^>]*(?:>|\Z)
     | [^<]+ | <""", re.I | re.S | re.X)
 #: Elements that do not end a block.
@@ -37,10 +38,22 @@ ASIDE = frozenset("nav header footer aside form button menu dialog address".spli
 ASIDE_NAME = re.compile(r"""(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|
     consent|popup|modal|newsletter|subscribe|comments?|replies|disqus|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|
     header|masthead|related|recommended|share|social|copyright|complementary|contentinfo)(?![a-z])""".replace("\n    ", ""), re.I)
+#: Names that tell how a page is laid out or what state it is in, such as has-sidebar or
+#: nav-open. They stand on containers of everything.
+LAYOUT_NAME = re.compile(r"""(?<![a-z])(?:has|with|without|no|layout)[_-][\w-]*
+    | (?<![\w-])[\w-]*[_-](?:layout|open|closed|enabled|disabled|visible|hidden|fixed)(?![a-z])[\w-]*
+    | (?<![a-z])content-sidebar[\w-]*""", re.I | re.X)
 MAIN = frozenset(("article", "main"))
+#: Elements that are no aside, whatever their names say.
+NEVER_ASIDE = MAIN | {"html", "body"}
 FEATURES = ("words", "link_density", "words_before", "links_before", "words_after", "links_after", "aside", "main")
 
 
+def named_aside(attributes: str) -> bool:
+    """Whether the class, id or role of an element names an aside."""
+    return bool(ASIDE_NAME.search(attributes) and ASIDE_NAME.search(LAYOUT_NAME.sub("", attributes)))
+
+
 def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
     """Text, ``FEATURES`` and label of every block with text, in page order. The label
     tells whether the tag that opened the block has the attribute data-keep."""
@@ -73,7 +86,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
         name, ends = name.lower(), bool(token[2])
         if name == "a":
             in_link = not ends
-        if name in INLINE:
+        if name in INLINE or name.endswith("-icon"):
             if name == "br":
                 parts.append(" ")
             continue
@@ -88,8 +101,9 @@ def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
         elif name not in VOID and name not in ("p", "li", "td", "tr", "dt", "dd", "option"):
             _, aside, main = opened[-1]
             # The heading of an article may stand in a header of its own.
-            away = name in ASIDE and not (name == "header" and main) or bool(token[4] and ASIDE_NAME.search(token[4]))
-            opened.append((name, aside or away, main or name in MAIN))
+            away = name in ASIDE and not (name == "header" and main) or name not in NEVER_ASIDE and named_aside(token[4])
+            # A page has one main element, and that is in no aside.
+            opened.append((name, name != "main" and (aside or away), main or name in MAIN))
     close()
     x = np.zeros((len(texts), len(FEATURES)))
     if texts:
