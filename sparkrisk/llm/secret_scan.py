@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sparkrisk.session import new_run_dir, share_package
 
 #: Raise this whenever a rule below changes; earlier scans then count no longer.
-RULES_VERSION = 1
+RULES_VERSION = 2
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 #: Every match of ASSIGN holds one of these in lower case, or in the fold of it.
@@ -31,7 +31,7 @@ PLAIN = {
     "hex": ("", re.compile(r"[0-9a-f]{24,}"), 24),
     "private_key": ("PRIVATE KEY", re.compile(r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"), 0),
     "web_token": ("eyJ", re.compile(r"\beyJ[\w-]{8,}\.[\w-]{8,}\.[\w-]{8,}"), 0),
-    "url_login": ("://", re.compile(r"(?<=://)[^\s/:@]{1,64}:[^\s/:@]{3,64}(?=@)"), 0),
+    "url_login": ("://", re.compile(r"(?<=://)[^\s/:@]++:[^\s/:@]{3,}+(?=@)"), 0),
 }
 KINDS = ("assign", *PLAIN)
 
