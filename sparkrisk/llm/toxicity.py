@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from sparkrisk.llm.calibration import CalibratedTrees, fit_calibrated
 from sparkrisk.session import share_package
 
-#: Labelled documents to learn from, at most (on average).
+#: Labelled documents that the trees learn from, at most (on average).
 TRAINING_DOCUMENTS = 16_000
 #: From this score on a text is called toxic.
 THRESHOLD = 0.3
@@ -111,15 +111,15 @@ class ToxicityModel:
 def learn_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
                    documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
     """A model of the labels 0 and 1 in ``toxic``; rows without label are left out, and
-    null texts are empty. Above ``documents`` rows, a share of them chosen by a hash of
-    ``key`` is used, that many on average."""
+    null texts are empty. The lexicon comes from all rows. Above ``documents`` rows, the
+    trees learn from a share of them chosen by a hash of ``key``, that many on average."""
     spark = labelled.sparkSession
     share_package(spark)
     rows = labelled.select(F.xxhash64(key).alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text"),
                            F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    lexicon = learn_lexicon(rows.select("text", "toxic"))
     share = documents / max(1, rows.count())
     rows = rows.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
-    lexicon = learn_lexicon(rows.select("text", "toxic"))
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
