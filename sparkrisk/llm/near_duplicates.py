@@ -5,18 +5,9 @@ registers; each keeps the smallest of its own hashes over the set in 16 bits, as
 number of leading zeros and the ten bits that follow. Bands of registers name
 buckets, and documents that share one are candidates.
 
-Groups of copies never become all of their pairs:
-
-1. Documents with equal sets are one from the start.
-2. A document whose shingles occur in no other candidate can be linked with nothing
-   if too few are left. Such documents drop out, and the same bound rejects pairs.
-3. In every bucket all documents are held against one hub only, the one with the
-   smallest share of shingles of its own. Links become components.
-4. Only documents that did not join their hub are held against all that met the same
-   hub. Blocks of full sets are compared, and only true links come out.
-
-Pairs with a hub pass an estimate from their sketches, corrected for accidental
-agreement, and then the exact test on their full sets.
+Documents with equal sets are one from the start. The others are linked through the hubs
+of their buckets, see :mod:`.set_links`. Pairs with a hub pass an estimate from their
+sketches, corrected for accidental agreement, and then the exact test on their full sets.
 """
 
 from __future__ import annotations
@@ -29,8 +20,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.components import components
-from sparkrisk.llm.words import hash_words, mix, words
+from sparkrisk.llm.set_links import linked_groups, shingles
+from sparkrisk.llm.words import mix
 from sparkrisk.session import checkpoint_root, new_run_dir, share_package
 
 REGISTERS = 128
@@ -44,22 +35,6 @@ _FACTORS, _SHIFTS = np.split(mix(_STEPS), 2)
 _FACTORS = _FACTORS | np.uint64(1)
 
 
-def shingles(text: bytes | None, width: int, known: dict[bytes, int]) -> np.ndarray:
-    """Sorted distinct hashes of the runs of ``width`` words, letters A-Z in lower
-    case. A shorter text is one run; a text without words has none."""
-    terms = words(text.lower()) if text else []
-    if not terms:
-        return np.empty(0, dtype=np.uint64)
-    hashes = hash_words(terms, known)
-    if len(hashes) < width:
-        hashes = np.concatenate([hashes, np.zeros(width - len(hashes), dtype=np.uint64)])
-    count = len(hashes) - width + 1
-    total = np.zeros(count, dtype=np.uint64)
-    for i in range(width):
-        total = mix(total + hashes[i:i + count])
-    return np.unique(total)
-
-
 def sketch(items: np.ndarray) -> bytes:
     """The registers of a set of 64-bit hashes, two bytes each."""
     least = np.full(REGISTERS, np.iinfo(np.uint64).max)
@@ -99,42 +74,6 @@ def _sketches(width: int):
     return run
 
 
-def _sets(width: int):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
-        for rows in batches:
-            for i in range(0, len(rows), 500):
-                part = rows.iloc[i:i + 500]
-                yield pd.DataFrame({"id": part["id"], "items": [
-                    shingles(x, width, known).view(np.int64) for x in part["text"]]})
-    return run
-
-
-def _exact_links(percent: int):
-    """Links between two blocks of sets, by counting what each pair has in common."""
-    def run(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
-        if rows.empty or columns.empty:
-            return pd.DataFrame({"a": [], "b": []})
-        words = np.unique(np.concatenate(rows["items"].to_list()))
-
-        def table(items: pd.Series) -> np.ndarray:
-            out = np.zeros((len(items), len(words)), dtype=np.float32)
-            for i, x in enumerate(items):
-                at = np.minimum(np.searchsorted(words, x), len(words) - 1)
-                out[i, at[words[at] == x]] = 1
-            return out
-
-        left, common = table(rows["items"]), []
-        for i in range(0, len(columns), 64):
-            common.append(left @ table(columns["items_b"].iloc[i:i + 64]).T)
-        common = np.concatenate(common, axis=1)
-        union = np.add.outer(rows["items"].str.len().to_numpy(), columns["items_b"].str.len().to_numpy()) - common
-        i, j = np.nonzero(common * 100 >= union * percent)
-        a, b = rows["id"].to_numpy()[i], columns["id_b"].to_numpy()[j]
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})[a != b]
-    return run
-
-
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                     percent: int = 80) -> DataFrame:
     """``key``, n_shingles and component_id for every row of ``docs``.
@@ -163,68 +102,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     buckets = distinct.select("id", F.explode(F.transform(
         F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)),
         lambda i: F.xxhash64(i, F.substring("registers", 2 * BAND * i + 1, F.lit(2 * BAND))))).alias("bucket"))
-    shared = written("shared", buckets.join(
-        buckets.groupBy("bucket").agg(F.count("*").alias("c")).where("c > 1").select("bucket"), "bucket"))
-    candidates = shared.select("id").distinct()
-    sets = written("sets", texts.join(candidates, "id").mapInPandas(_sets(width), "id long, items array<long>"))
-    alone = sets.select("id", F.explode("items").alias("item")).groupBy("item") \
-        .agg(F.count("*").alias("c"), F.min("id").alias("id")).where("c = 1").groupBy("id").agg(F.count("*").alias("own"))
-    # core: shingles that some other candidate has as well.
-    members = written("members", distinct.join(candidates, "id").join(alone, "id", "left")
-                      .withColumn("core", F.col("n") - F.coalesce("own", F.lit(0))).drop("own")
-                      .where(F.col("core") * 100 >= F.col("n") * percent))
-    shared = written("placed", shared.join(members.select("id", "n", "core"), "id"))
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        """Of pairs (a, b), those that pass the estimate and the test on full sets."""
-        for side in ("a", "b"):
-            pairs = pairs.join(members.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"),
-                                              F.col("registers").alias(f"r_{side}")), side)
-        least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
-        pairs = pairs.where(estimate(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b")) >= least) \
-            .select("a", "b", "n_a", "n_b")
-        for side in ("a", "b"):
-            pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("items").alias(f"s_{side}")), side)
-        common = F.size(F.array_intersect("s_a", "s_b"))
-        return pairs.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * percent).select("a", "b")
-
-    def possible(n_a: str, core_a: str, n_b: str, core_b: str) -> Column:
-        most = F.least(core_a, core_b)
-        return most * 100 >= (F.col(n_a) + F.col(n_b) - most) * percent
-
-    hubs = shared.groupBy("bucket").agg(F.max(F.struct(
-        (F.col("core") / F.col("n")).alias("share"), (-F.col("id")).alias("minus"), "n", "core")).alias("hub"))
-    hubs = hubs.select("bucket", (-F.col("hub.minus")).alias("hub"), F.col("hub.n").alias("n_h"),
-                       F.col("hub.core").alias("core_h"))
-    near_hub = shared.join(hubs, "bucket").where("id != hub").where(possible("n", "core", "n_h", "core_h")) \
-        .select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    links = written("hub_links", linked(near_hub))
-    groups = components(links, "a", "b")
-
-    def grouped(df: DataFrame, name: str) -> DataFrame:
-        return df.join(groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group")), name, "left") \
-            .withColumn(f"{name}_group", F.coalesce(f"{name}_group", name))
-
-    placed = written("grouped", grouped(grouped(shared.join(hubs.select("bucket", "hub"), "bucket"), "id"), "hub"))
-    # A document apart from its hub may belong to any document that met the same one.
-    apart = placed.where("id_group != hub_group").select(F.col("hub_group").alias("field"), "id").distinct()
-    others = placed.select(F.col("id_group").alias("field"), "id").join(apart.select("field").distinct(), "field", "left_semi") \
-        .union(apart).distinct()
-    blocks = apart.groupBy("field").agg(F.ceil(F.count("*") / 128).alias("rows")) \
-        .join(others.groupBy("field").agg(F.ceil(F.count("*") / 512).alias("columns")), "field")
-
-    def dealt(df: DataFrame, own: str, across: str) -> DataFrame:
-        """Each document in its block, once for every block that it meets."""
-        return df.join(blocks, "field").join(sets, "id").select(
-            "field", "id", "items", F.pmod(F.xxhash64("id"), own).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1)).alias(across))
-
-    left = dealt(apart, "rows", "columns").toDF("field", "id", "items", "rows", "columns")
-    right = dealt(others, "columns", "rows").toDF("field_b", "id_b", "items_b", "columns_b", "rows_b")
-    left_over = left.groupBy("field", "rows", "columns").cogroup(right.groupBy("field_b", "rows_b", "columns_b")) \
-        .applyInPandas(_exact_links(percent), "a long, b long")
-    links = written("links", links.union(left_over.distinct()))
-    groups = components(links, "a", "b")
+    least = percent / 100 - SLACK * (percent / 100 * (1 - percent / 100) / REGISTERS) ** 0.5
+    likely = estimate(F.col("registers_a"), F.col("registers_b"), F.col("n_a"), F.col("n_b")) >= least
+    groups = linked_groups(distinct, buckets, texts, width, percent, written, likely)
 
     return sketches.join(classes.where("copies > 1").select("same", F.col("id").alias("first")), "same", "left") \
         .withColumn("first", F.coalesce("first", "id")) \
