@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.byte_bpe import with_tokens
+from sparkrisk.llm.byte_bpe import with_text, with_tokens
 from sparkrisk.llm.language import UNKNOWN, identify_language, learn_languages
 from sparkrisk.llm.mixing import mix_sources
 from sparkrisk.llm.near_duplicates import near_duplicates
@@ -38,14 +38,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document, by doc_id, of each group of near duplicates. Rows that repeat
-    a doc_id count once; rows without one stay."""
-    repeated = docs.groupBy("doc_id").count().where("doc_id is not null and count > 1").select("doc_id")
-    if not repeated.isEmpty():
-        docs = docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(
-            docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns))
-    gone = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """The row of the smallest doc_id from each group of near duplicates. Rows are told
+    apart by their place in the table, which must be a stored one, so that rows that repeat
+    a doc_id stay if their texts differ; rows without a doc_id come last in a group."""
+    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("key"))
+    groups = near_duplicates(rows.select("key", F.col("doc.text").alias("text")), "key")
+    first = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    kept = groups.join(rows.select("key", F.col("doc.doc_id").alias("doc_id")), "key") \
+        .groupBy("component_id").agg(F.min_by("key", first).alias("key"))
+    gone = groups.select("key").join(kept.select("key"), "key", "left_anti")
+    return _changed(rows.join(gone, "key", "left_anti"), docs)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,10 +67,13 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """doc_id, lang, source, tokens and n_tokens of every document."""
+    """doc_id, lang, source, tokens and n_tokens of every document, and whether the tokens
+    decode to its text (``exact``); a null text counts as empty."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return with_tokens(docs.select("doc_id", "lang", "source", "text"), ranks) \
-        .select("doc_id", "lang", "source", "tokens", F.size("tokens").cast("long").alias("n_tokens"))
+    rows = with_tokens(docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text"), ranks)
+    return with_text(rows.drop("text"), ranks).select(
+        "doc_id", "lang", "source", "tokens", F.size("tokens").cast("long").alias("n_tokens"),
+        (F.sha2("text", 256) == F.col("digest")).alias("exact"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -27,6 +27,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.llm.words import held_by_worker
 from sparkrisk.session import share_package
 
 #: The published split pattern of this family of vocabularies.
@@ -171,9 +172,6 @@ class ByteBpe:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-_built: dict[str, ByteBpe] = {}
-
-
 def rank_file(spark: SparkSession, path: str):
     """The lines of a rank file as a broadcast; such files list some ten thousand
     tokens, whatever the data."""
@@ -184,9 +182,7 @@ def rank_file(spark: SparkSession, path: str):
 
 def _encoder(lines) -> ByteBpe:
     key = hashlib.md5(lines.value, usedforsecurity=False).hexdigest()
-    if key not in _built:
-        _built[key] = ByteBpe(parse_ranks(lines.value.splitlines()))
-    return _built[key]
+    return held_by_worker(key, lambda: ByteBpe(parse_ranks(lines.value.splitlines())))
 
 
 def with_tokens(docs: DataFrame, ranks: str, text: str = "text", out: str = "tokens") -> DataFrame:

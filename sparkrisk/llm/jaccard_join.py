@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.set_links import linked_groups, shingles
+from sparkrisk.llm.set_links import linked_groups, shingles, spread_join
 from sparkrisk.llm.words import mix
 from sparkrisk.session import checkpoint_root, new_run_dir, share_package
 
@@ -99,11 +99,11 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     # Documents with equal sets are one; only the first of them goes on.
     firsts = signed.where("n > 0").groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("copies")) \
         .where("copies > 1").select("same", "first")
-    rows = signed.join(firsts, "same", "left").withColumn("first", F.coalesce("first", "id"))
+    rows = spread_join(signed, firsts, "same", "left").withColumn("first", F.coalesce("first", "id"))
     distinct = rows.where("n > 0 and first = id")
     groups = linked_groups(distinct.select("id", "n"), distinct.select("id", F.explode("signatures").alias("bucket")),
                            texts, width, percent, written)
-    return rows.join(groups.withColumnRenamed("node", "first"), "first", "left") \
+    return spread_join(rows, groups.withColumnRenamed("node", "first"), "first", "left") \
         .select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first").alias("component_id"))
 
 

@@ -20,12 +20,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkrisk.llm.words import held_by_worker
 from sparkrisk.session import share_package
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
 #: Documents of each language that the statistics are drawn from, at most (on average).
 TRAINING_DOCUMENTS = 4000
+#: Bytes that are counted at once, unless a single text has more.
+COUNTED = 1_000_000
 
 
 def _codes(text: str) -> np.ndarray:
@@ -99,13 +102,16 @@ class ContextTrees:
 def _count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         for lang, texts in rows.groupby("lang")["text"]:
-            counts = np.zeros(1 << 24, dtype=np.int32)
-            for text in texts:
+            held: list[np.ndarray] = []
+            size = 0
+            for i, text in enumerate(texts, 1):
                 c = _codes(text).astype(np.int32)
-                keys, n = np.unique((c[:-2] << 16) | (c[1:-1] << 8) | c[2:], return_counts=True)
-                counts[keys] += n.astype(np.int32)
-            keys = np.flatnonzero(counts)
-            yield pd.DataFrame({"lang": lang, "trigram": keys, "n": counts[keys]})
+                held.append((c[:-2] << 16) | (c[1:-1] << 8) | c[2:])
+                size += len(c)
+                if size > COUNTED or i == len(texts):
+                    keys, n = np.unique(np.concatenate(held), return_counts=True)
+                    yield pd.DataFrame({"lang": lang, "trigram": keys, "n": n})
+                    held, size = [], 0
 
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
@@ -127,9 +133,6 @@ def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang",
                         [g["n"].to_numpy(np.float32) for _, g in groups])
 
 
-_built: dict[str, ContextTrees] = {}
-
-
 def identify_language(text: Column, trees: ContextTrees) -> Column:
     """A struct of lang and score for a text column."""
     spark = SparkSession.active()
@@ -139,10 +142,8 @@ def identify_language(text: Column, trees: ContextTrees) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
-        if name not in _built:
-            _built.clear()
-            _built[name] = shared.value
-        return pd.DataFrame([_built[name].identify(x) for x in texts], columns=["lang", "score"])
+        known = held_by_worker(name, lambda: shared.value)
+        return pd.DataFrame([known.identify(x) for x in texts], columns=["lang", "score"])
 
     return identify(text)
 

@@ -77,7 +77,7 @@ def _exact_links(percent: int):
     return run
 
 
-def _spread(df: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def spread_join(df: DataFrame, small: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """Join of ``df`` with one row or none of ``small`` for each key. The rows of a key in
     ``df`` are dealt over several tasks by their id."""
     ways = small.withColumn("way", F.explode(F.sequence(F.lit(0), F.lit(WAYS - 1))))
@@ -141,14 +141,14 @@ def linked_groups(docs: DataFrame, buckets: DataFrame, texts: DataFrame, width:
     strangers = written("strangers", apart(groups).select(F.col("hub_group").alias("field"), "id").distinct())
     own = members.select("id").join(groups.select(F.col("node").alias("id"), "component"), "id", "left") \
         .select("id", F.coalesce("component", "id").alias("field"))
-    others = written("others", _spread(own, strangers.select("field").distinct(), "field").select("field", "id")
+    others = written("others", spread_join(own, strangers.select("field").distinct(), "field").select("field", "id")
                      .union(strangers).distinct())
     blocks = strangers.groupBy("field").agg(F.ceil(F.count("*") / 128).alias("rows")) \
         .join(others.groupBy("field").agg(F.ceil(F.count("*") / 512).alias("columns")), "field")
 
     def dealt(df: DataFrame, own: str, across: str) -> DataFrame:
         """Each document in its block, once for every block that it meets."""
-        return _spread(df, blocks, "field").join(sets, "id").select(
+        return spread_join(df, blocks, "field").join(sets, "id").select(
             "field", "id", "items", F.pmod(F.xxhash64("id"), own).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(across) - 1)).alias(across))
 

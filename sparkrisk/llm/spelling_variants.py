@@ -27,8 +27,8 @@ from sparkrisk.session import checkpoint_root, new_run_dir, share_package
 #: Letters of the Latin-1 range, of which A to Z count in lower case. In that encoding a
 #: letter is one byte.
 LETTERS = re.compile(rb"[a-z\xc0-\xff]+")
-#: Words of one index, more or less.
-INDEX_WORDS = 100_000
+#: Words of one index, more or less, and words that are looked up at once.
+INDEX_WORDS, ASKED = 50_000, 5_000
 
 
 def letter_runs(text: str | None) -> list[bytes]:
@@ -114,12 +114,14 @@ def _search(rows: pd.DataFrame) -> pd.DataFrame:
     asking = rows[rows["asks"]]
     if entries.empty or asking.empty:
         return pd.DataFrame(columns=["word", "near", "near_n"])
-    keys = asking["key"].to_list()
-    sizes = asking["key"].str.len().to_numpy()
-    query, entry = SuffixIndex(entries["key"].to_list()).one_error(
-        keys, sizes // 2 if mirrored else sizes - sizes // 2, asking["entry"].to_numpy())
-    return pd.DataFrame({"word": asking["word"].to_numpy()[query], "near": entries["word"].to_numpy()[entry],
-                         "near_n": entries["n"].to_numpy()[entry]})
+    index, found = SuffixIndex(entries["key"].to_list()), []
+    for first in range(0, len(asking), ASKED):
+        part = asking.iloc[first:first + ASKED]
+        sizes = part["key"].str.len().to_numpy()
+        query, entry = index.one_error(part["key"].to_list(), sizes // 2 if mirrored else sizes - sizes // 2, part["entry"].to_numpy())
+        found.append(pd.DataFrame({"word": part["word"].to_numpy()[query], "near": entries["word"].to_numpy()[entry],
+                                   "near_n": entries["n"].to_numpy()[entry]}))
+    return pd.concat(found)
 
 
 def near_words(words: DataFrame, index_words: int = INDEX_WORDS) -> DataFrame:

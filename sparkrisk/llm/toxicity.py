@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -76,24 +77,31 @@ def text_features(text: str, lexicon: frozenset[str]) -> tuple[float, ...]:
 
 
 def _word_rows(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Documents by word and label, added up within a batch."""
+    """Documents by word, added up within a batch."""
     for rows in batches:
-        counts: dict[str, list[int]] = {}
-        for text, toxic in zip(rows["text"], rows["toxic"], strict=True):
+        counts: Counter = Counter()
+        for text in rows["text"]:
             found = set(WORD.findall(text.lower()))
-            for word in found | {w[:STEM] + "*" for w in found if len(w) > STEM}:
-                counts.setdefault(word, [0, 0])[toxic] += 1
-        yield pd.DataFrame([(w, *c) for w, c in counts.items()], columns=["word", "clean", "toxic"])
-
-
-def learn_lexicon(labelled: DataFrame, size: int = 500, least: int = 5) -> frozenset[str]:
-    """``INSULTS`` and the words and beginnings of words of at least ``least`` toxic texts that are ten times as
-    likely in them as in others, ``size`` at most, the most telling first."""
-    totals = labelled.agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).first()
-    odds = (F.col("toxic") / float((totals["toxic"] or 0) + 1)) / ((F.col("clean") + 0.5) / float((totals["clean"] or 0) + 1))
-    found = labelled.mapInPandas(_word_rows, "word string, clean long, toxic long") \
-        .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")) \
-        .where(F.col("toxic") >= least).withColumn("odds", odds).where("odds >= 10") \
+            counts.update(found)
+            counts.update({w[:STEM] + "*" for w in found if len(w) > STEM})
+        yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
+
+
+def _word_counts(texts: DataFrame, name: str) -> DataFrame:
+    return texts.select("text").mapInPandas(_word_rows, "word string, n long").groupBy("word").agg(F.sum("n").alias(name))
+
+
+def learn_lexicon(toxic: DataFrame, texts: DataFrame, share: float, size: int = 500, least: int = 5) -> frozenset[str]:
+    """``INSULTS`` and the words and beginnings of words of at least ``least`` of the ``toxic`` texts that are ten
+    times as likely in them as in clean ones, ``size`` at most, the most telling first.
+
+    How often clean texts have a word follows from all ``texts``, of which the ``share`` is toxic, by
+    subtraction, so that clean texts need not be told from unlabelled ones."""
+    n_toxic, n_all = toxic.count() + 1, texts.count() + 1
+    in_toxic = F.col("toxic") / float(n_toxic)
+    in_clean = F.greatest((F.col("all") + 0.5) / float(n_all) - share * in_toxic, F.lit(0.5 / n_all)) / float(max(1 - share, 1e-9))
+    found = _word_counts(toxic, "toxic").where(F.col("toxic") >= least).join(_word_counts(texts, "all"), "word") \
+        .withColumn("odds", in_toxic / in_clean).where("odds >= 10") \
         .orderBy(F.desc(F.col("toxic") * F.log("odds")), "word").limit(size).collect()
     return INSULTS | {r["word"] for r in found}
 
@@ -108,18 +116,21 @@ class ToxicityModel:
         return self.trees.predict(x.reshape(-1, len(FEATURES)))
 
 
-def learn_toxicity(labelled: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
+def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", toxic: str = "toxic",
                    documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """A model of the labels 0 and 1 in ``toxic``; rows without label are left out, and
-    null texts are empty. The lexicon comes from all rows. Above ``documents`` rows, the
+    """A model of the labels 0 and 1 in ``toxic`` of ``labels``, which share ``key`` with ``docs``. Null texts are
+    empty. The lexicon comes from all toxic documents and from all of ``docs``. Above ``documents`` labels, the
     trees learn from a share of them chosen by a hash of ``key``, that many on average."""
-    spark = labelled.sparkSession
+    spark = docs.sparkSession
     share_package(spark)
-    rows = labelled.select(F.xxhash64(key).alias("hash"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-                           F.col(toxic).cast("int").alias("toxic")).where("toxic in (0, 1)")
-    lexicon = learn_lexicon(rows.select("text", "toxic"))
-    share = documents / max(1, rows.count())
-    rows = rows.where(F.pmod("hash", F.lit(1_000_000)) < share * 1_000_000)
+    texts = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    marks = labels.select(F.col(key).alias("id"), F.col(toxic).cast("int").alias("toxic"), F.xxhash64(key).alias("hash")) \
+        .where("toxic in (0, 1)")
+    total, toxic_share = marks.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
+    # Few texts are toxic and few are in the sample: only those are looked up.
+    lexicon = learn_lexicon(texts.join(marks.where("toxic = 1").select("id"), "id"), texts, toxic_share)
+    sample = marks.where(F.pmod("hash", F.lit(1_000_000)) < documents / max(1, total) * 1_000_000)
+    rows = texts.join(F.broadcast(sample), "id")
 
     def features(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,7 +162,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     id, is held out from learning."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text") \
         .withColumn("held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
-    labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    model = learn_toxicity(docs.where(~F.col("held_out")), labels)
     return docs.select("doc_id", "held_out", toxicity(F.col("text"), model).alias("score")) \
         .withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

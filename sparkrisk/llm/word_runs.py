@@ -18,11 +18,11 @@ All texts of a batch are handled at once in arrays.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.llm.words import mix, words
@@ -31,9 +31,11 @@ from sparkrisk.session import share_package
 #: A run has at least this many periods and words.
 TIMES, LEAST = 4, 6
 #: Words handled at once, unless a single text has more.
-CHUNK = 400_000
+CHUNK = 100_000
+#: Rows of a batch that are returned together.
+ROWS = 1000
 #: Pairs of places compared at once.
-PLACES = 1_000_000
+PLACES = 200_000
 
 
 def _pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -219,7 +221,7 @@ def _collapsed(terms: list[bytes], runs: np.ndarray) -> str:
     return b" ".join(terms).decode()
 
 
-def runs_of_texts(texts: list[str | None]) -> Iterator[tuple[np.ndarray, str]]:
+def runs_of_texts(texts: Iterable[str | None]) -> Iterator[tuple[np.ndarray, str]]:
     """For each text its runs, as columns (start, end, period) in numbers of words, and the
     collapsed text."""
     chunk: list[list[bytes]] = []
@@ -249,16 +251,23 @@ def runs_of_texts(texts: list[str | None]) -> Iterator[tuple[np.ndarray, str]]:
         yield from results()
 
 
-def word_runs(text: Column) -> Column:
-    """A struct of ``runs``, an array of start, length and period in words by start and then
-    period, and ``collapsed``, the words joined by a space without the repeats in runs. Null
-    and empty texts have no runs and collapse to an empty text."""
-    share_package(SparkSession.active())
+def _find(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for rows in batches:
+        for first in range(0, len(rows), ROWS):
+            part = rows.iloc[first:first + ROWS]
+            found = [([{"start": s, "length": e - s, "period": q} for s, e, q in runs.T.tolist()], collapsed)
+                     for runs, collapsed in runs_of_texts(part["text"])]
+            yield pd.DataFrame(found, columns=["runs", "collapsed"]).assign(key=part["key"].to_numpy())
 
-    @F.pandas_udf("runs array<struct<start:long, length:long, period:long>>, collapsed string")
-    def find(texts: pd.Series) -> pd.DataFrame:
-        out = [([{"start": s, "length": e - s, "period": q} for s, e, q in runs.T.tolist()], collapsed)
-               for runs, collapsed in runs_of_texts(texts.to_list())]
-        return pd.DataFrame(out, columns=["runs", "collapsed"])
 
-    return find(text)
+def word_runs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key``, runs and collapsed for every row of ``docs``.
+
+    ``runs`` is an array of start, length and period in words, by start and then period;
+    ``collapsed`` has the words joined by a space, without the repeats in runs. Null and
+    empty texts have no runs and collapse to an empty text."""
+    share_package(docs.sparkSession)
+    schema = "runs array<struct<start:bigint, length:bigint, period:bigint>>, collapsed string, key " \
+        + docs.schema[key].dataType.simpleString()
+    return docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInPandas(_find, schema) \
+        .select(F.col("key").alias(key), "runs", "collapsed")

@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 import numpy as np
 import xxhash
 
+_held: dict[str, Any] = {}
+
+
+def held_by_worker(name: str, build: Callable[[], Any]) -> Any:
+    """What ``build`` returns, kept for later tasks of this Python process under ``name``.
+    A process keeps one such thing: it may serve other operators later, and their tables
+    would add up."""
+    if name not in _held:
+        _held.clear()
+        _held[name] = build()
+    return _held[name]
+
 
 def words(text: bytes | None) -> list[bytes]:
     """Runs of bytes other than space, tab, line feed, vertical tab, form feed

@@ -124,7 +124,8 @@ def test_pipeline_keeps_odd_rows_in_order(spark):
     the stages use themselves. The address is made up for this test."""
     text = "the quick brown fox jumps over the lazy dog and writes to fox@mail.example.org about it"
     rows = [(1, text, "en", "a", 5), (1, text, "en", "a", 5), (2, text, None, None, None), (3, None, "en", "a", 0), (4, "", "en", "b", 0),
-            (None, "a text without an id", "en", "b", 1), (5, "der schnelle braune fuchs springt über den faulen hund", "de", "b", 9)]
+            (None, "a text without an id", "en", "b", 1), (5, "der schnelle braune fuchs springt über den faulen hund", "de", "b", 9),
+            (5, "ein anderer text mit derselben nummer wie der vorige", "de", "b", 9)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long") \
         .withColumn("copies", F.lit("mine")).withColumn("id", F.lit("mine")).withColumn("found", F.lit(1))
     for table in (docs, docs.limit(0)):
@@ -133,7 +134,7 @@ def test_pipeline_keeps_odd_rows_in_order(spark):
             df = stage(spark, df, "").checkpoint() if spark.sparkContext.getCheckpointDir() else stage(spark, df, "")
             assert df.columns == docs.columns, name
             if table is docs and name == "near-duplicate removal":
-                assert sorted((r.doc_id or 0) for r in df.collect()) == [0, 1, 5]
+                assert sorted((r.doc_id or 0) for r in df.collect()) == [0, 1, 5, 5]
             if table is docs and name == "personal data":
                 assert "[EMAIL]" in df.where("doc_id = 1").first().text
         last = corpus_pipeline.STAGES[-1][1](spark, df, "")

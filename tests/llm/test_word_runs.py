@@ -63,9 +63,9 @@ def test_grammar_derives_the_text():
     assert all(pairs.count(p) == 1 or p[0] == p[1] for p in pairs)
 
 
-def test_column(spark):
-    df = spark.createDataFrame([(1, "go on and on and on and on and on now"), (2, None), (3, "")], "runs int, text string")
-    found = {r[0]: r[1] for r in df.select("runs", word_runs.word_runs(df.text)).collect()}
-    assert [tuple(x) for x in found[1].runs] == [(1, 9, 2)] and found[1].collapsed == "go on and now"
-    assert found[2].runs == found[3].runs == [] and found[2].collapsed == ""
-    assert df.limit(0).select(word_runs.word_runs(df.text)).count() == 0
+def test_table(spark):
+    df = spark.createDataFrame([("a", "go on and on and on and on and on now", 1), ("b", None, 2), (None, "", 3)], "runs string, words string, key int")
+    found = {r[0]: r for r in word_runs.word_runs(df, "runs", "words").toDF("id", "runs", "collapsed").collect()}
+    assert [tuple(x) for x in found["a"].runs] == [(1, 9, 2)] and found["a"].collapsed == "go on and now"
+    assert found["b"].runs == found[None].runs == [] and found["b"].collapsed == ""
+    assert word_runs.word_runs(df.limit(0), "key", "words").count() == 0
