@@ -13,10 +13,6 @@ that near words meet in one index; a half that very many words share is dealt ov
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -24,20 +20,13 @@ from pyspark.sql import functions as F
 
 from sparkrisk.session import checkpoint_root, new_run_dir, share_package
 
-#: Letters of the Latin-1 range, of which A to Z count in lower case. In that encoding a
-#: letter is one byte.
-LETTERS = re.compile(rb"[a-z\xc0-\xff]+")
 #: Words of one index, more or less, and words that are looked up at once.
 INDEX_WORDS, ASKED = 50_000, 5_000
 
 
-def letter_runs(text: str | None) -> list[bytes]:
-    """The runs of letters in a text, in Latin-1."""
-    return LETTERS.findall(text.encode("latin-1", "replace").lower()) if text else []
-
-
 class SuffixIndex:
-    """An FM-index of distinct words in ascending order, searched from the ends of words."""
+    """An FM-index of distinct words in ascending order, searched from the ends of words.
+    Words are in Latin-1, where a letter is one byte."""
 
     def __init__(self, words: list[bytes]):
         text = np.frombuffer(b"\0".join(words) + b"\0", dtype=np.uint8).astype(np.int64)
@@ -156,12 +145,10 @@ def near_words(words: DataFrame, index_words: int = INDEX_WORDS) -> DataFrame:
     return rows.groupBy("mirrored", "shard").applyInPandas(_search, "word string, near string, near_n long").distinct()
 
 
-def _count_words(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in batches:
-        counts: Counter = Counter()
-        for text in rows["text"]:
-            counts.update(letter_runs(text))
-        yield pd.DataFrame({"word": [w.decode("latin-1") for w in counts], "n": list(counts.values())})
+def words_of(texts: Column) -> Column:
+    """The runs of letters of a text, one row each. Only A to Z become small letters."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.explode(F.regexp_extract_all(F.translate(texts, capitals, capitals.lower()), F.lit("[a-z\u00C0-\u00FF]+"), F.lit(0)))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -189,8 +176,8 @@ def spelling_variants(docs: DataFrame, text: str = "text", length: int = 5, leas
     share_package(spark)
     checkpoint_root(spark)
     folder = new_run_dir(spark, "spelling-variants")
-    docs.select(F.col(text).alias("text")).mapInPandas(_count_words, "word string, n long") \
-        .where(F.length("word") >= length).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least) \
+    docs.select(words_of(F.col(text)).alias("word")).where(F.length("word") >= length) \
+        .groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least) \
         .write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     near = near_words(words, index_words).groupBy("word").agg(
