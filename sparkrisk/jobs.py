@@ -407,10 +407,11 @@ def _session_table(spark: SparkSession, data_dir: str, stage: str, build) -> Dat
 def _encoded(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
     """Encoded labelled rows (row_key, ID, risk_level, 15 codes); the encoder is
     saved beside them (see :func:`_encoder`)."""
+    from .plans.runs import Run
     from .plans.training import encode_labelled
 
     def build(run_dir):
-        encode_labelled(_labelled_keyed(spark, data_dir), run_dir)
+        encode_labelled(_labelled_keyed(spark, data_dir), Run(spark, run_dir))
         return f"{run_dir}/features"
     return _session_table(spark, data_dir, "encoded", build)
 
@@ -544,14 +545,14 @@ def _resampled_split(spark, data_dir, run=None):
 
 def train_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """RF, AdaBoost and XGBoost on the resampled split; test metrics per model."""
-    from .plans.training import RunSettings, evaluate, train_three, write_reports, written
-    run = new_run_dir(spark, "train-models")
-    train, test = _resampled_split(spark, data_dir, run)
-    models = train_three(train, test, run, RunSettings())
-    preds = {n: written(m.predict(test), f"{run}/predictions/{n}") for n, m in models.items()}
-    ev, summary = evaluate(preds)
+    from .plans.runs import Run
+    from .plans.training import RunSettings, evaluate, train_three, write_reports
+    run = Run(spark, new_run_dir(spark, "train-models"))
+    train, test = _resampled_split(spark, data_dir)
+    models = train_three(train, run, RunSettings())
+    ev, summary = evaluate({n: run.table(f"predictions/{n}", lambda m=m: m.predict(test)) for n, m in models.items()})
     write_reports(ev, run)
-    return written(summary, f"{run}/summary")
+    return run.table("summary", lambda: summary)
 
 
 def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -569,8 +570,12 @@ def tune_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def random_search_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold weighted F1 of every drawn setting, ranked per learner."""
-    return _tuned(spark, data_dir, "RF")[1].unionByName(_tuned(spark, data_dir, "XGB")[1])
+    """Five-fold weighted F1 of every drawn setting on the training rows as they are,
+    ranked per learner."""
+    from .plans.training import RunSettings, search
+    run = _stored_run(spark, data_dir, "search", ["application_record", "credit_record"])
+    found = [search(kind, lambda: _plain_split(spark, data_dir)[0], run, RunSettings())[1] for kind in ("RF", "XGB")]
+    return found[0].unionByName(found[1])
 
 
 def _input_fingerprint(spark, data_dir, tables) -> str:
@@ -590,50 +595,36 @@ def _input_fingerprint(spark, data_dir, tables) -> str:
 
 
 #: Part of the model store's key: raise it when encoders, resampling or learners change.
-MODEL_VERSION = 3
+MODEL_VERSION = 4
 
 
-def _tuned(spark, data_dir, kind):
-    """The tuned model of ``kind`` (RF or XGB) for these inputs, the scores of its
-    search, and the folder of the run, which holds the fitted encoder too.
-
-    Loaded from the model store if a finished search is there, else searched and
-    published. Runs are keyed by input files, settings and ``MODEL_VERSION``, never
-    overwritten, and marked ready only after everything is saved."""
+def _stored_run(spark, data_dir, name: str, tables: list[str]):
+    """The run ``name`` for these inputs, settings and ``MODEL_VERSION`` in the model
+    store. Whatever an earlier application has finished of it is used."""
     import hashlib
 
-    from .operators.learners import Fitted
-    from .plans.training import RunSettings, tune
+    from .plans.runs import Run
+    from .plans.training import RunSettings
     from .session import warehouse_root
-    key = _input_fingerprint(spark, data_dir, ["application_record", "credit_record"])
     settings = hashlib.sha256(repr((RunSettings(), MODEL_VERSION)).encode()).hexdigest()[:12]
-    store = f"{warehouse_root(spark)}/model-store/{key}-{settings}-{kind}"
-    jvm = spark.sparkContext._jvm
-    ready = jvm.org.apache.hadoop.fs.Path(f"{store}/READY")
-    fs = ready.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(ready):
-        run = spark.read.text(f"{store}/READY").first()[0]
-    else:
-        run = new_run_dir(spark, f"tuned-{kind.lower()}")
-        train, _ = _resampled_split(spark, data_dir, run)
-        tune(kind, train, run, RunSettings())
-        _encoder(spark, data_dir).save(f"{run}/encoder")
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{store}/.ready-{run.rsplit('-', 1)[-1]}")
-        out = fs.create(tmp, False)
-        out.write(bytearray(run.encode("utf-8")))
-        out.close()
-        if not fs.rename(tmp, ready):      # another run published first: use it
-            fs.delete(tmp, False)
-            return _tuned(spark, data_dir, kind)
-    return (Fitted.load("forest" if kind == "RF" else "trees", f"{run}/models/{kind}_Tuned", FEATURES),
-            spark.read.parquet(f"{run}/search_scores/{kind}"), run)
+    return Run(spark, f"{warehouse_root(spark)}/model-store/{_input_fingerprint(spark, data_dir, tables)}-{settings}-{name}")
+
+
+def _tuned(spark, data_dir, kind):
+    """The tuned model of ``kind`` (RF or XGB) for these inputs, the scores of its
+    search, and the run, which holds the fitted encoder too."""
+    from .plans.training import RunSettings, tune
+    run = _stored_run(spark, data_dir, kind, ["application_record", "credit_record"])
+    # Before the model: whoever finds that finds its encoder as well.
+    run.make("encoder", lambda path: _encoder(spark, data_dir).save(path))
+    return *tune(kind, lambda: _resampled_split(spark, data_dir)[0], run, RunSettings()), run
 
 
 def _scoring_models(spark, data_dir):
     """The fitted encoder and the tuned forest."""
     from .operators.pipeline import FeatureEncoder
     model, _, run = _tuned(spark, data_dir, "RF")
-    return FeatureEncoder.load(spark, f"{run}/encoder"), model
+    return FeatureEncoder.load(spark, f"{run.path}/encoder"), model
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -655,21 +646,24 @@ def score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("REQUEST_ID", "ID", "risk_level", "p_high", "p_medium", "p_no_risk")
 
 
-def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole run: five models compared by weighted F1 and ROC area."""
+def _whole_run(spark, data_dir, split_first: bool) -> DataFrame:
     from .plans.training import train_and_report as run_all
-    run = new_run_dir(spark, "train-and-report")
+    run = _stored_run(spark, data_dir, "split-first" if split_first else "resample-first",
+                      ["application_record", "credit_record", "scoring_requests"])
     apps = read_table_keyed(spark, data_dir, "application_record")
-    return run_all(spark, apps, _credit(spark, data_dir), run,
+    return run_all(spark, apps, _credit(spark, data_dir), run.path, split_first=split_first,
                    requests=read_table(spark, data_dir, "scoring_requests"))["comparison"]
 
 
+def train_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole run: five models compared by weighted F1 and ROC area. A run that was
+    stopped goes on where it was."""
+    return _whole_run(spark, data_dir, split_first=False)
+
+
 def train_and_report_split_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole run in leak-free order: split first, fit on the training part only."""
-    from .plans.training import train_and_report as run_all
-    run = new_run_dir(spark, "train-and-report-split-first")
-    apps = read_table_keyed(spark, data_dir, "application_record")
-    return run_all(spark, apps, _credit(spark, data_dir), run, split_first=True)["comparison"]
+    return _whole_run(spark, data_dir, split_first=True)
 
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 For training sets of bounded size: one Spark task, or the driver, holds the rows, and
 Spark spreads whole fits (settings, folds) or the trees of a forest over the executors.
-Every feature is cut at its own distinct values, and trees grow by levels.
+Features are cut at their own distinct values, or at quantiles, and trees grow by levels.
 """
 
 from __future__ import annotations
@@ -11,9 +11,6 @@ from dataclasses import dataclass
 
 import numpy as np
 
-#: Distinct values up to which a feature is cut between any two of them.
-MAX_CUTS = 65_535
-
 
 @dataclass
 class Tree:
@@ -37,11 +34,12 @@ class Tree:
             node = np.where(inner, self.left[node] + right, node)
 
 
-def _cuts(column: np.ndarray) -> np.ndarray:
-    """The values that split a feature: all distinct ones but the last."""
+def _cuts(column: np.ndarray, bins: int | None) -> np.ndarray:
+    """The values that split a feature: all distinct ones but the last, or those that cut
+    it into ``bins`` of about equally many rows if there are more."""
     values = np.unique(column)
-    if len(values) > MAX_CUTS:
-        values = values[np.linspace(0, len(values) - 1, MAX_CUTS).astype(int)]
+    if bins and len(values) > bins:
+        return np.setdiff1d(np.quantile(column, np.arange(1, bins) / bins, method="lower"), values[-1])
     return values[:-1]
 
 
@@ -56,8 +54,8 @@ class Blocks:
     values: np.ndarray  # the cut above each bin; the last bin of a feature has none
 
     @classmethod
-    def of(cls, x: np.ndarray) -> Blocks:
-        cuts = [_cuts(x[:, j]) for j in range(x.shape[1])]
+    def of(cls, x: np.ndarray, bins: int | None = None) -> Blocks:
+        cuts = [_cuts(x[:, j], bins) for j in range(x.shape[1])]
         widths = np.array([len(c) + 1 for c in cuts])
         starts = np.cumsum(widths) - widths
         return cls(cuts, np.stack([np.searchsorted(c, x[:, j]) + s for j, (c, s) in
@@ -175,11 +173,12 @@ def softmax(margin: np.ndarray) -> np.ndarray:
 def fit_local_boost(x: np.ndarray, y: np.ndarray, classes: int, rounds: int = 100, depth: int = 6,
                     learning_rate: float = 0.3, reg_lambda: float = 1.0, gamma: float = 0.0,
                     min_child_weight: float = 1.0, subsample: float = 1.0, colsample: float = 1.0,
-                    seed: int = 42) -> LocalBoost:
+                    seed: int = 42, bins: int | None = None) -> LocalBoost:
     """Boosted trees for the classes 0 to ``classes`` - 1: each round grows one tree for
-    every class on the derivatives of the softmax loss."""
+    every class on the derivatives of the softmax loss. A feature with more than ``bins``
+    values is cut at quantiles only."""
     rng = np.random.default_rng(seed)
-    data, n, features = Blocks.of(x), len(x), x.shape[1]
+    data, n, features = Blocks.of(x, bins), len(x), x.shape[1]
     hot = np.eye(classes)[y]
     margin = np.zeros((n, classes))
     out = []

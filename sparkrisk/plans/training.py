@@ -1,13 +1,14 @@
 """The whole training run, in the original order (resample, then split) or in
 leak-free order (split first, fit everything on the training part only).
 
-Every stage returns DataFrames; stage outputs that later stages read several
-times are written to the run folder, which also cuts their lineage. Models and
-the fitted encoder are saved in the run folder too.
+Every stage writes its tables, models and encoder to the run folder, which also cuts
+their lineage. A run that was stopped goes on from its last finished stage when it is
+started again in the same folder, see :mod:`.runs`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from ..operators.scoring import score_requests
 from ..operators.splitting import stratified_folds, stratified_split
 from ..operators.tuning import draw_boost_settings, draw_forest_settings, random_search
 from ..sources.schemas import FEATURES, RISK_LEVELS
+from .runs import Run
 
 MODEL_ORDER = ["RF", "AdaBoost", "XGBoost", "RF_Tuned", "XGB_Tuned"]
 
@@ -43,14 +45,11 @@ class RunSettings:
     boost: BoostParams = field(default_factory=BoostParams)
 
 
-def encode_labelled(labelled: DataFrame, run: str, seed: int = 42):
+def encode_labelled(labelled: DataFrame, run: Run, seed: int = 42):
     """Impute, fit the encoder, write the feature table; returns (encoder, features)."""
-    imputed = written(impute_missing_values(labelled, seed), f"{run}/imputed")
-    encoder = FeatureEncoder.fit(imputed, seed)
-    encoder.save(f"{run}/encoder")
-    feats = written(encoder.transform(imputed, keep=["row_key", "ID", "risk_level"]),
-                    f"{run}/features")
-    return encoder, feats
+    imputed = run.table("imputed", lambda: impute_missing_values(labelled, seed))
+    encoder = FeatureEncoder.load(run.spark, run.make("encoder", lambda path: FeatureEncoder.fit(imputed, seed).save(path)))
+    return encoder, run.table("features", lambda: encoder.transform(imputed, keep=["row_key", "ID", "risk_level"]))
 
 
 def resample(features: DataFrame, seed: int = 42) -> DataFrame:
@@ -75,78 +74,85 @@ def evaluate(preds: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
     return ev, summary
 
 
-def write_reports(ev: DataFrame, run: str) -> None:
-    metrics.confusion_matrix(ev).write.parquet(f"{run}/confusion_matrix")
-    metrics.class_report(ev).write.parquet(f"{run}/class_report")
-    metrics.roc_curve(ev).write.parquet(f"{run}/roc_curve")
+def write_reports(ev: DataFrame, run: Run) -> None:
+    run.table("confusion_matrix", lambda: metrics.confusion_matrix(ev))
+    run.table("class_report", lambda: metrics.class_report(ev))
+    run.table("roc_curve", lambda: metrics.roc_curve(ev))
 
 
-def train_three(train: DataFrame, test: DataFrame, run: str, s: RunSettings) -> dict[str, Fitted]:
-    models = {
-        "RF": fit_forest(train, FEATURES, seed=s.seed),
-        "AdaBoost": fit_stumps(train, FEATURES, rounds=s.stump_rounds),
-        "XGBoost": fit_boosted_trees(train, FEATURES, s.boost, seed=s.seed),
+def fitted(name: str, kind: str, run: Run, fit: Callable[[], Fitted]) -> Fitted:
+    """The model ``name`` of the run, fitted unless it was before."""
+    return Fitted.load(kind, run.make(f"models/{name}", lambda path: fit().save(path)), FEATURES)
+
+
+def train_three(train: DataFrame, run: Run, s: RunSettings) -> dict[str, Fitted]:
+    return {
+        "RF": fitted("RF", "forest", run, lambda: fit_forest(train, FEATURES, seed=s.seed)),
+        "AdaBoost": fitted("AdaBoost", "stumps", run, lambda: fit_stumps(train, FEATURES, rounds=s.stump_rounds)),
+        "XGBoost": fitted("XGBoost", "trees", run, lambda: fit_boosted_trees(train, FEATURES, s.boost, seed=s.seed)),
     }
-    for name, m in models.items():
-        m.save(f"{run}/models/{name}")
-    return models
 
 
-def tune(kind: str, train: DataFrame, run: str, s: RunSettings) -> tuple[Fitted, DataFrame]:
+def search(kind: str, train: Callable[[], DataFrame], run: Run, s: RunSettings) -> tuple[list, DataFrame]:
+    """The settings of ``kind``, RF or XGB, that were drawn, and the scores of each."""
+    settings = draw_forest_settings(s.forest_settings, s.seed) if kind == "RF" else draw_boost_settings(s.boost_settings, s.seed)
+
+    def build() -> DataFrame:
+        folded = run.table(f"folds/{kind}", lambda: stratified_folds(train(), key_cols=["row_key"], n_folds=s.folds, seed=s.seed))
+        return random_search(kind, folded, FEATURES, settings, s.folds)
+    return settings, run.table(f"search_scores/{kind}", build)
+
+
+def tune(kind: str, train: Callable[[], DataFrame], run: Run, s: RunSettings) -> tuple[Fitted, DataFrame]:
     """Search the settings of ``kind``, RF or XGB, and refit the best on all of ``train``.
 
-    Writes and returns the scores of every setting; the model is saved as
-    ``<kind>_Tuned``."""
-    folded = written(stratified_folds(train, key_cols=["row_key"], n_folds=s.folds, seed=s.seed), f"{run}/folds/{kind}")
-    settings = draw_forest_settings(s.forest_settings, s.seed) if kind == "RF" else draw_boost_settings(s.boost_settings, s.seed)
-    scores = written(random_search(kind, folded, FEATURES, settings, s.folds), f"{run}/search_scores/{kind}")
-    best = settings[scores.where("rank = 1").first()["setting"] - 1]
-    model = (fit_forest if kind == "RF" else fit_boosted_trees)(train, FEATURES, best, seed=s.seed)
-    model.save(f"{run}/models/{kind}_Tuned")
-    return model, scores
+    Returns the model, saved as ``<kind>_Tuned``, and the scores of every setting."""
+    settings, scores = search(kind, train, run, s)
+
+    def fit() -> Fitted:
+        best = settings[scores.where("rank = 1").first()["setting"] - 1]
+        return (fit_forest if kind == "RF" else fit_boosted_trees)(train(), FEATURES, best, seed=s.seed)
+    return fitted(f"{kind}_Tuned", "forest" if kind == "RF" else "trees", run, fit), scores
 
 
-def train_and_report(spark: SparkSession, applications: DataFrame, credit: DataFrame, run: str,
+def train_and_report(spark: SparkSession, applications: DataFrame, credit: DataFrame, path: str,
                      s: RunSettings | None = None, split_first: bool = False,
                      requests: DataFrame | None = None) -> dict:
     """Label, impute, encode, resample, split, train three models, tune two, report,
     and score ``requests``, if there are any, with the tuned forest. ``applications``
-    must carry ``row_key`` (see sources.with_row_key)."""
-    s = s or RunSettings()
-    labelled = written(label_applicants(applications, credit, keep=["row_key"]),
-                       f"{run}/labelled")
+    must carry ``row_key`` (see sources.with_row_key). A run that is started again in
+    ``path`` must have the same inputs and settings."""
+    s, run = s or RunSettings(), Run(spark, path)
+    labelled = run.table("labelled", lambda: label_applicants(applications, credit, keep=["row_key"]))
+
+    def split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        flagged = run.table("split", lambda: stratified_split(rows, key_cols=["row_key"], test_size=s.test_size, seed=s.seed))
+        return flagged.where(~F.col("is_test")), flagged.where(F.col("is_test"))
+
     if split_first:
-        flagged = written(stratified_split(labelled, key_cols=["row_key"],
-                                           test_size=s.test_size, seed=s.seed), f"{run}/split")
-        train_rows = flagged.where(~F.col("is_test")).drop("is_test")
-        test_rows = flagged.where(F.col("is_test")).drop("is_test")
-        encoder, train_feats = encode_labelled(train_rows, run, s.seed)
-        test_feats = written(encoder.transform(test_rows, keep=["row_key", "ID", "risk_level"]),
-                             f"{run}/test_features")
-        train = written(resample(train_feats, s.seed), f"{run}/train")
+        train_rows, test_rows = (rows.drop("is_test") for rows in split(labelled))
+        encoder, features = encode_labelled(train_rows, run, s.seed)
+        test = run.table("test_features", lambda: encoder.transform(test_rows, keep=["row_key", "ID", "risk_level"])) \
+            .withColumn("is_synthetic", F.lit(False))
+        train = run.table("train", lambda: resample(features, s.seed))
         check_classes(train, "risk_level", RISK_LEVELS)
-        test = test_feats.withColumn("is_synthetic", F.lit(False))
     else:
-        encoder, feats = encode_labelled(labelled, run, s.seed)
-        balanced = written(resample(feats, s.seed), f"{run}/resampled")
+        encoder, features = encode_labelled(labelled, run, s.seed)
+        balanced = run.table("resampled", lambda: resample(features, s.seed))
         check_classes(balanced, "risk_level", RISK_LEVELS)
-        flagged = written(stratified_split(balanced, key_cols=["row_key"],
-                                           test_size=s.test_size, seed=s.seed), f"{run}/split")
-        train = flagged.where(~F.col("is_test"))
-        test = flagged.where(F.col("is_test"))
-    models = train_three(train, test, run, s)
-    searched = {kind: tune(kind, train, run, s) for kind in ("RF", "XGB")}
+        train, test = split(balanced)
+    models = train_three(train, run, s)
+    searched = {kind: tune(kind, lambda: train, run, s) for kind in ("RF", "XGB")}
     models.update({f"{kind}_Tuned": model for kind, (model, _) in searched.items()})
     scores = searched["RF"][1].unionByName(searched["XGB"][1])
-    preds = {n: written(models[n].predict(test), f"{run}/predictions/{n}") for n in MODEL_ORDER}
-    ev, summary = evaluate(preds)
+    ev, summary = evaluate({n: run.table(f"predictions/{n}", lambda n=n: models[n].predict(test)) for n in MODEL_ORDER})
     write_reports(ev, run)
     for name in MODEL_ORDER:
-        models[name].importances().write.parquet(f"{run}/importances/{name}")
+        run.table(f"importances/{name}", models[name].importances)
     if requests is not None:
         scored, rejected = score_requests(requests, applications, encoder, models["RF_Tuned"])
-        rejected.write.parquet(f"{run}/rejected_requests")
-        scored.write.parquet(f"{run}/scored_requests")
-    comparison = written(summary.select("model", "f1_score", "roc_auc"), f"{run}/comparison")
+        run.table("rejected_requests", lambda: rejected)
+        run.table("scored_requests", lambda: scored)
+    comparison = run.table("comparison", lambda: summary.select("model", "f1_score", "roc_auc"))
     return {"encoder": encoder, "models": models, "scores": scores, "comparison": comparison,
             "summary": summary, "train": train, "test": test}

@@ -2,6 +2,7 @@
 
 import pytest
 
+from sparkrisk.plans import training
 from sparkrisk.plans.training import MODEL_ORDER, RunSettings, train_and_report
 from sparkrisk.sources import FEATURES, read_table, read_table_keyed
 from tests.compare import data_dir
@@ -28,3 +29,27 @@ def test_training_run_writes_every_output(spark, tmp_path, split_first):
     assert scored > 0 and scored + rejected == requests.select("REQUEST_ID").distinct().count()
     best = out["scores"].where("rank = 1").count()
     assert best == 2 and out["scores"].count() == 3
+
+
+def test_a_stopped_run_goes_on_where_it_was(spark, tmp_path, monkeypatch):
+    """The second start makes no finished stage again and ends with the table of a run in one go."""
+    d = data_dir("sf0.001")
+    settings = RunSettings(forest_settings=1, boost_settings=1, folds=2, stump_rounds=3)
+
+    def start(folder):
+        return train_and_report(spark, read_table_keyed(spark, d, "application_record"), read_table(spark, d, "credit_record"),
+                                str(tmp_path / folder), settings)["comparison"].orderBy("model").collect()
+
+    def stop(*_, **__):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(training, "fit_boosted_trees", stop)
+        with pytest.raises(InterruptedError):
+            start("stopped")
+    assert (tmp_path / "stopped/models/AdaBoost").exists() and not (tmp_path / "stopped/models/XGBoost").exists()
+    with monkeypatch.context() as m:
+        for done in ("label_applicants", "impute_missing_values", "resample", "fit_stumps"):
+            m.setattr(training, done, stop)
+        found = start("stopped")
+    assert found == start("whole")
