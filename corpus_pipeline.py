@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkrisk.llm.byte_bpe import with_text, with_tokens
+from sparkrisk.llm.byte_bpe import token_table
 from sparkrisk.llm.language import UNKNOWN, identify_language, learn_languages
 from sparkrisk.llm.mixing import mix_sources
 from sparkrisk.llm.near_duplicates import near_duplicates
@@ -70,10 +70,8 @@ def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """doc_id, lang, source, tokens and n_tokens of every document, and whether the tokens
     decode to its text (``exact``); a null text counts as empty."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = with_tokens(docs.select("doc_id", "lang", "source", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text"), ranks)
-    return with_text(rows.drop("text"), ranks).select(
-        "doc_id", "lang", "source", "tokens", F.size("tokens").cast("long").alias("n_tokens"),
-        (F.sha2("text", 256) == F.col("digest")).alias("exact"))
+    return token_table(docs, ranks, ["doc_id", "lang", "source"]) \
+        .withColumn("n_tokens", F.size("tokens").cast("long"))
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -23,9 +23,11 @@ from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from sparkrisk.llm.words import held_by_worker
 from sparkrisk.session import share_package
@@ -34,6 +36,8 @@ from sparkrisk.session import share_package
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Here a piece of the pattern begins, whatever stands before.
 WORD_START = re.compile(r" (?=\S)")
+#: Documents that are returned together in a table of tokens.
+ROWS = 500
 NO_RANK = 1 << 62
 
 
@@ -213,6 +217,28 @@ def with_text(docs: DataFrame, ranks: str, tokens: str = "tokens", out: str = "t
     return docs.withColumn(out, decode(F.col(tokens)))
 
 
+def token_table(docs: DataFrame, ranks: str, keep: list[str], text: str = "text") -> DataFrame:
+    """The columns ``keep`` of ``docs``, the ids of every whole text in ``tokens``, and in
+    ``exact`` whether they decode to it. A null text counts as empty. Rows come back in small
+    batches, so that workers hold the ids of few documents."""
+    lines = rank_file(docs.sparkSession, ranks)
+    schema = StructType([*docs.select(*keep).schema.fields, StructField("tokens", ArrayType(IntegerType())),
+                         StructField("exact", BooleanType())])
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _encoder(lines)
+        for batch in batches:
+            for first in range(0, batch.num_rows, ROWS):
+                part = batch.slice(first, ROWS)
+                *kept, texts = part.columns
+                texts = [t or "" for t in texts.to_pylist()]
+                ids = [bpe.encode(t) if t else [] for t in texts]
+                exact = [bpe.decode(i) == t.encode() for i, t in zip(ids, texts, strict=True)]
+                yield pa.RecordBatch.from_arrays([*kept, pa.array(ids, pa.list_(pa.int32())), pa.array(exact, pa.bool_())], schema.names)
+
+    return docs.select(*keep, F.col(text).alias("text")).mapInArrow(encode, schema)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Tokens of every document: their number, a digest of the ids and a digest of
     the text decoded from them. ``ranks`` defaults to ``byte_bpe_50k.tiktoken`` in

@@ -138,4 +138,4 @@ def test_pipeline_keeps_odd_rows_in_order(spark):
             if table is docs and name == "personal data":
                 assert "[EMAIL]" in df.where("doc_id = 1").first().text
         last = corpus_pipeline.STAGES[-1][1](spark, df, "")
-        assert (last.count() > 0) == (table is docs)
+        assert (last.count() > 0) == (table is docs) and last.where("not exact").count() == 0
