@@ -222,21 +222,21 @@ def grow_class_tree(x: np.ndarray, y: np.ndarray, weight: np.ndarray, drawn: np.
         order = np.argsort(key)
         key, cell = key[order], rows[order // tried]
         group = key // width
-        hot = np.zeros((len(key), classes + 1))
-        hot[np.arange(len(key)), y[cell]] = mass[cell]
-        hot[:, classes] = drawn[cell]
-        run = np.cumsum(hot, axis=0)
+        hot = np.zeros((classes + 1, len(key)))
+        hot[y[cell], np.arange(len(key))] = mass[cell]
+        hot[classes] = drawn[cell]
+        run = np.cumsum(hot, axis=1)
         cut = np.flatnonzero((key[1:] != key[:-1]) & (group[1:] == group[:-1]))
         start = np.searchsorted(group, group[cut])
-        below = run[cut] - np.where(start[:, None] > 0, run[start - 1], 0.0)
+        below = run[:, cut] - np.where(start > 0, run[:, start - 1], 0.0)
         node = group[cut] // tried
-        lower, upper = below[:, :classes], sums[node] - below[:, :classes]
+        lower, upper = below[:classes], sums.T[:, node] - below[:classes]
         with np.errstate(divide="ignore", invalid="ignore"):
-            score = (lower**2).sum(axis=1) / lower.sum(axis=1) + (upper**2).sum(axis=1) / upper.sum(axis=1) \
+            score = (lower**2).sum(axis=0) / lower.sum(axis=0) + (upper**2).sum(axis=0) / upper.sum(axis=0) \
                 - ((sums**2).sum(axis=1) / sums.sum(axis=1))[node]
-        fits = (below[:, classes] >= min_leaf) & (counts[node] - below[:, classes] >= min_leaf) \
+        fits = (below[classes] >= min_leaf) & (counts[node] - below[classes] >= min_leaf) \
             & (counts[node] >= min_split) & (score > 1e-9)
-        cut, node, score, below = cut[fits], node[fits], score[fits], below[fits]
+        cut, node, score, below = cut[fits], node[fits], score[fits], below[:, fits]
         if not len(cut):
             break
         best = np.lexsort((-score, node))
@@ -251,7 +251,7 @@ def grow_class_tree(x: np.ndarray, y: np.ndarray, weight: np.ndarray, drawn: np.
         kept = place[at] >= 0
         rows, at = rows[kept], at[kept]
         at = place[at] + (x[rows, feature[at]] > threshold[at])
-        lower = below[best]
+        lower = below[:, best].T
         both = np.stack([lower, np.column_stack([sums[split], counts[split]]) - lower], axis=1).reshape(-1, classes + 1)
         sums, counts = np.maximum(both[:, :classes], 0.0), both[:, classes]
     feature, threshold, left, sums, gain = (np.concatenate(part) for part in zip(*levels, strict=True))
