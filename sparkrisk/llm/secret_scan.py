@@ -78,17 +78,15 @@ class BlobLedger:
 
     def scan(self, versions: DataFrame, key: str, text: str = "text", rules: int = RULES_VERSION) -> DataFrame:
         """``key``, blob and found for every row of ``versions``, one for each path
-        and version; ``key`` is unique. Null texts count as empty.
+        and version. Keys may repeat or be missing. Null texts count as empty.
 
         Only blobs that are new to the ledger have their text read by the rules,
         once each however many rows share them.
         """
         content = F.coalesce(F.col(text), F.lit(""))
         blobs = versions.select(F.col(key).alias("key_"), F.sha2(content, 256).alias("blob"))
-        unseen = blobs.groupBy("blob").agg(F.min("key_").alias("key_")) \
-            .join(self.scanned(rules).select("blob"), "blob", "left_anti")
-        texts = versions.select(F.col(key).alias("key_"), content.alias("text"))
-        texts.join(unseen, "key_").select("blob", "text") \
+        versions.select(F.sha2(content, 256).alias("blob"), content.alias("text")) \
+            .join(self.scanned(rules).select("blob"), "blob", "left_anti").dropDuplicates(["blob"]) \
             .mapInPandas(_scan, f"blob string, found {FINDINGS}") \
             .withColumn("rules", F.lit(rules)).write.mode("append").parquet(self.path)
         known = self.scanned(rules).where(F.size("found") > 0)
