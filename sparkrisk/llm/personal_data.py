@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -22,8 +23,10 @@ from pyspark.sql import functions as F
 from sparkrisk.llm.calibration import CalibratedTrees, fit_calibrated
 from sparkrisk.session import share_package
 
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+#: These two match every run of signs that may begin an address, and have a group where one follows. No run is
+#: then tried twice, however long it is.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?")
+IP = re.compile(r"[0-9]++((?:\.[0-9]++){3})?")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 BASE = ("email", "ip", "card", "phone")
@@ -57,8 +60,9 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     and then checked."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
-    found += [(m.start(), 1, m.end()) for m in IP.finditer(text) if all(int(p[-4:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
+        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]]
+    found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
+              if m[1] and all(int(p[-4:]) <= 255 and len(p.lstrip("0")) < 4 for p in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 12:
             digits = re.sub("[^0-9]", "", m[0])
@@ -124,25 +128,50 @@ def candidate_model() -> CalibratedTrees:
     return fit_calibrated(*_examples(), rounds=30, depth=4, min_child_weight=2.0)
 
 
+class Taken:
+    """Stretches of a text that are taken, none of which overlap."""
+
+    def __init__(self, spans: list[tuple[int, int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, _, end in spans:  # by start
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def free(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return not before or self.ends[before - 1] <= start
+
+    def take(self, start: int, end: int) -> None:
+        at = bisect_left(self.starts, start)
+        self.starts.insert(at, start)
+        self.ends.insert(at, end)
+
+
 def find_personal_data(texts: Iterable[str | None]) -> list[list[tuple[str, int, int]]]:
     """(kind, start, end) of the spans in each text, by start and then in the order of
     ``KINDS``; offsets count code points and ``end`` is exclusive. Null is empty.
 
     Candidates that overlap a base span or a more probable candidate are left out.
     """
-    found, features, places = [], [], []
+    found, taken, features, places = [], [], [], []
     for i, text in enumerate(texts):
         text = text or ""
         found.append(base_spans(text))
+        taken.append(Taken(found[i]))
         for kind, pattern in PROPOSALS.items():
             for m in pattern.finditer(text):
-                if all(m.end() <= s or e <= m.start() for s, _, e in found[i]):
+                if taken[i].free(m.start(), m.end()):
                     features.append(candidate_features(kind, text, m.start(), m.end()))
                     places.append((i, m.start(), KINDS.index(kind), m.end()))
     if features:
         scores = candidate_model().predict(np.array(features))
         for score, (i, start, rank, end) in sorted(zip(-scores, places, strict=True)):
-            if -score >= THRESHOLD and all(end <= s or e <= start for s, _, e in found[i]):
+            if -score >= THRESHOLD and taken[i].free(start, end):
+                taken[i].take(start, end)
                 found[i].append((start, rank, end))
     return [[(KINDS[rank], start, end) for start, rank, end in sorted(spans)] for spans in found]
 

@@ -40,7 +40,8 @@ INSULTS = frozenset("""
 SECOND_PERSON = frozenset("you your yours yourself u ur du dich dir dein deine tu toi te ton ta tes vous usted tú ti".split())
 
 WORD = re.compile(r"\w+")
-DISGUISED = re.compile(r"[^\W\d_]+(?:[@$!*0134578#]+[^\W\d_]+)+")
+#: Tried only where a run of letters starts, so that long runs take no longer than others.
+DISGUISED = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:[@$!*0134578#]++[^\W\d_]++)++")
 #: Signs and the letters that they stand for in disguised words.
 LETTERS = str.maketrans({"@": "a", "4": "a", "$": "s", "5": "s", "!": "i", "1": "i", "0": "o", "3": "e", "7": "t", "8": "b"})
 NEAR = 5
