@@ -28,6 +28,9 @@ TRAINING_DOCUMENTS = 16_000
 #: From this score on a text is called toxic.
 THRESHOLD = 0.3
 
+#: Values of a hash by which most texts without a given label are told apart. Every task gets those in use.
+SLOTS = 1 << 20
+
 #: Common insults.
 INSULTS = frozenset("""
     asshole bastard bitch clown crap creep cretin cunt damn dickhead disgusting dumb dumbass dumbest fool freak
@@ -107,6 +110,14 @@ def learn_lexicon(toxic: DataFrame, texts: DataFrame, share: float, size: int =
     return INSULTS | {r["word"] for r in found}
 
 
+def _labelled(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``texts`` whose id is in ``ids``. A text is moved for the comparison only if it shares one of the ``SLOTS``
+    with an id that is wanted."""
+    slot = F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(SLOTS))
+    slots = ids.select(slot.alias("slot")).distinct()
+    return texts.withColumn("slot", slot).join(F.broadcast(slots), "slot", "left_semi").drop("slot").join(ids, "id")
+
+
 @dataclass
 class ToxicityModel:
     lexicon: frozenset[str]
@@ -129,7 +140,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
         .where("toxic in (0, 1)")
     total, toxic_share = marks.agg(F.count("*"), F.coalesce(F.avg("toxic"), F.lit(0.0))).first()
     # Few texts are toxic and few are in the sample: only those are looked up.
-    lexicon = learn_lexicon(texts.join(marks.where("toxic = 1").select("id"), "id"), texts, toxic_share)
+    lexicon = learn_lexicon(_labelled(texts, marks.where("toxic = 1").select("id")), texts, toxic_share)
     sample = marks.where(F.pmod("hash", F.lit(1_000_000)) < documents / max(1, total) * 1_000_000)
     rows = texts.join(F.broadcast(sample), "id")
 
