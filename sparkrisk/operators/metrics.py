@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ..functions.risk import utc_date
 from ..sources.schemas import RISK_LEVELS
+from .ranking import in_ranges
 from .risk import risk_score
 
 # Probability column of each risk level, in class-id order.
@@ -133,19 +134,20 @@ def _score_long(ev: DataFrame, score_cols: dict[str, str]) -> DataFrame:
     ).select("model", "class", "score", (F.col("truth") == F.col("class")).alias("is_pos"))
 
 
-def _score_points(ev: DataFrame, score_cols: dict[str, str], buckets: int) -> DataFrame:
+def _score_points(ev: DataFrame, score_cols: dict[str, str], buckets: int | None) -> DataFrame:
     """Per (model, class, distinct score): positives and negatives scoring at
     least that score, plus class totals. Two-level prefix sums: bucket totals
     (a small table) give each bucket's offset; a window inside each bucket gives
-    the rest."""
+    the rest. Buckets hold about equally many distinct scores, however close
+    together a confident model's scores are; there are as many as shuffle
+    partitions unless ``buckets`` is given."""
     long = _score_long(ev, score_cols)
     pts = long.groupBy("model", "class", "score").agg(
         F.sum(F.col("is_pos").cast("long")).alias("pos"),
         F.sum((~F.col("is_pos")).cast("long")).alias("neg"))
     # Buckets are monotone in the score (higher score -> higher bucket).
-    bucket = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)),
-                     F.lit(buckets - 1)).cast("int")
-    pts = pts.withColumn("bucket", bucket)
+    n = buckets or int(ev.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pts = in_ranges(pts, n, ["model", "class", "score"], "bucket")
     bt = pts.groupBy("model", "class", "bucket").agg(F.sum("pos").alias("bpos"),
                                                      F.sum("neg").alias("bneg"))
     higher = (Window.partitionBy("model", "class").orderBy(F.desc("bucket"))
@@ -165,7 +167,7 @@ def _score_points(ev: DataFrame, score_cols: dict[str, str], buckets: int) -> Da
 
 
 def roc_curve(ev: DataFrame, score_cols: dict[str, str] = SCORE_COLUMNS,
-              buckets: int = 1024) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """One-vs-rest ROC points per model and level, plus the (+inf, 0, 0) start."""
     pts = _score_points(ev, score_cols, buckets)
     body = pts.select("model", "class", F.col("score").alias("threshold"),
@@ -181,7 +183,7 @@ def roc_curve(ev: DataFrame, score_cols: dict[str, str] = SCORE_COLUMNS,
 
 
 def class_auc(ev: DataFrame, score_cols: dict[str, str] = SCORE_COLUMNS,
-              buckets: int = 1024) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Trapezoid ROC area per model and level: P(pos > neg) + 0.5 P(tie).
 
     Summed from per-score aggregates; no point list needs ordering.

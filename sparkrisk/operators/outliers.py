@@ -1,9 +1,9 @@
 """Box-plot statistics, outlier listing and IQR capping for numeric features.
 
 Features are processed in long form (feature, value), so one aggregation
-serves any number of columns. Exact quartiles use ``percentile``, whose buffer
-holds one entry per *distinct* value and merges map-side; the approximate
-variant uses ``percentile_approx`` (a bounded-size sketch).
+serves any number of columns. Exact quartiles come from ``exact_quantiles``, which
+bounds the values that a task holds; the approximate variant uses
+``percentile_approx`` (a bounded-size sketch).
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .quantiles import exact_quantiles
+
 BOX_FEATURES = ["CNT_CHILDREN", "AMT_INCOME_TOTAL", "CNT_FAM_MEMBERS", "AGE", "DAYS_EMPLOYED"]
 IQR_K = 1.5
 
@@ -34,14 +36,15 @@ def quartiles(df: DataFrame, features: list[str] = BOX_FEATURES,
               approx_accuracy: int | None = None) -> DataFrame:
     """n_values, q1, median, q3 per feature (exact unless ``approx_accuracy``)."""
     long = to_long(df, features)
+    shares = [0.25, 0.5, 0.75]
     if approx_accuracy:
-        q = F.percentile_approx("value", [0.25, 0.5, 0.75], approx_accuracy)
+        found = long.groupBy("feature").agg(
+            F.count(F.lit(1)).alias("n_values"),
+            F.percentile_approx("value", shares, approx_accuracy).alias("q"))
     else:
-        q = F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return (long.groupBy("feature")
-            .agg(F.count(F.lit(1)).alias("n_values"), q.alias("q"))
-            .select("feature", "n_values", F.col("q")[0].alias("q1"),
-                    F.col("q")[1].alias("median"), F.col("q")[2].alias("q3")))
+        found = exact_quantiles(long, shares)
+    return found.select("feature", "n_values", F.col("q")[0].alias("q1"),
+                        F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
 
 
 def box_stats(df: DataFrame, features: list[str] = BOX_FEATURES, k: float = IQR_K,
