@@ -77,7 +77,7 @@ def start_risk_scores(stream: DataFrame, table_root: str, checkpoint: str,
                                  F.max("REPORTED_AT").alias("last_reported_at")))
     q = _trigger(per_id.writeStream.outputMode("update")
                  .option("checkpointLocation", checkpoint)
-                 .foreachBatch(lambda df, epoch: log.write(df, epoch)),
+                 .foreachBatch(lambda df, epoch: log.upsert(df, epoch, ["ID"])),
                  available_now, interval).start()
     return _run(q, available_now)
 

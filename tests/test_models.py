@@ -195,7 +195,7 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     from sparkrisk.operators.risk import label_applicants
     from sparkrisk.operators.scoring import score_requests
     from sparkrisk.sources import FEATURES, REQUEST_SCHEMA, read_table
-    from sparkrisk.streaming.requests import read_scored, start_score_requests
+    from sparkrisk.streaming.requests import read_rejected, read_scored, start_score_requests
     from tests.compare import data_dir
     d = data_dir("sf0.001")
     apps = read_table(spark, d, "application_record")
@@ -206,11 +206,14 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     encoder = FeatureEncoder.fit(filled)
     model = fit_forest(encoder.transform(filled, keep=["risk_level"]), FEATURES,
                        ForestParams(num_trees=10), seed=3)
-    requests = read_table(spark, d, "scoring_requests")
-    batch, _ = score_requests(requests, apps, encoder, model)
+    # Some requests get a flag that no client sends, and half of those come again; both are made up for this test.
+    requests = read_table(spark, d, "scoring_requests").withColumn(
+        "FLAG_PHONE", F.when(F.col("REQUEST_ID") % 4 == 0, "?").otherwise(F.col("FLAG_PHONE")))
+    requests = requests.union(requests.where("REQUEST_ID % 8 = 0"))
+    batch, rejected = score_requests(requests, apps, encoder, model)
     src = str(tmp_path / "requests")
     os.makedirs(src)
-    parts = requests.withColumn("p", F.pmod(F.col("REQUEST_ID"), F.lit(3)))
+    parts = requests.withColumn("p", F.monotonically_increasing_id() % 3)  # retries in other files
     for p in (2, 0, 1):
         parts.where(f"p = {p}").drop("p").coalesce(1).write.parquet(f"{src}/p{p}")
     stream = spark.readStream.schema(REQUEST_SCHEMA).option("maxFilesPerTrigger", 1) \
@@ -221,3 +224,6 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     cols = ["REQUEST_ID", "risk_level", "p_high"]
     assert streamed.count() == batch.count()
     assert streamed.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    rejects = read_rejected(spark, out)
+    assert rejects.count() == rejected.count() > 0 and rejects.agg(F.max("n_copies")).first()[0] > 1
+    assert rejects.exceptAll(rejected.select(*rejects.columns)).count() == 0
