@@ -47,7 +47,9 @@ SIBLINGS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
             "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"})}
 #: Elements that hold one piece of text; the others are containers.
 PIECES = frozenset("p li dt dd td th tr h1 h2 h3 h4 h5 h6 blockquote pre".split())
-ASIDE = frozenset("nav header footer aside form button menu dialog address".split())
+ASIDE = frozenset("nav header footer aside button menu dialog address".split())
+#: A form is an aside too, unless it holds one of these: some sites wrap whole pages in a form.
+PAGE_PARTS = frozenset("nav header footer article h1".split())
 #: Words for asides in class names, ids and roles, and words that may stand beside them there. A name
 #: with any other word, such as share-price, tells what the text is about.
 ASIDE_WORDS = """advertisements advertisement advertising adverts advert ads ad sponsored sponsors sponsor promotions promotion
@@ -78,13 +80,15 @@ def named_aside(attributes: str) -> bool:
 
 
 class Element(NamedTuple):
-    """An open element: its nearest container, and whether it is in an aside by its kind, by a name, or in a main element."""
+    """An open element: its nearest container, whether it is in an aside by its kind, by a name, or in a main element,
+    and the container of the form around it."""
 
     name: str = ""
     container: int = 0
     aside: bool = False
     named: bool = False
     main: bool = False
+    form: int = 0
 
 
 def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
@@ -97,6 +101,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
     opened = [Element()]
     names: Counter = Counter()
     sizes = [[0, 0]]  # words and linked words by container
+    forms: set[int] = set()
 
     def close() -> None:
         nonlocal linked
@@ -105,7 +110,7 @@ def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
             n, at = text.count(" ") + 1, opened[-1]
             linked = min(linked, n)
             texts.append(text)
-            facts.append((n, linked / n, 2 if at.aside else int(at.named), at.main, at.container))
+            facts.append((n, linked / n, 2 if at.aside else int(at.named), at.main, at.container, at.form))
             labels.append(keep)
             sizes[at.container][0] += n
             sizes[at.container][1] += linked
@@ -152,16 +157,23 @@ def blocks(page: str) -> tuple[list[str], np.ndarray, list[bool]]:
             above = opened[-1]
             if name not in PIECES:
                 sizes.append([0, 0])
+            form = 0 if name == "main" else above.form
+            if name in PAGE_PARTS:
+                forms.discard(form)
+            elif name == "form" and not form:
+                form = len(sizes) - 1
+                forms.add(form)
             # The heading of an article may stand in a header of its own. A page has one main element, and that is in no aside.
             opened.append(Element(
                 name, above.container if name in PIECES else len(sizes) - 1,
                 name != "main" and (above.aside or name in ASIDE and not (name == "header" and above.main)),
-                name != "main" and (above.named or name not in NEVER_ASIDE and named_aside(token[4])), above.main or name in MAIN))
+                name != "main" and (above.named or name not in NEVER_ASIDE and named_aside(token[4])), above.main or name in MAIN, form))
             names[name] += 1
     close()
     x = np.zeros((len(texts), len(FEATURES)))
     if texts:
         own = np.array(facts, dtype=float)
+        own[np.isin(own[:, 5], list(forms)), 2] = 2
         around = np.array(sizes, dtype=float)[own[:, 4].astype(int)]
         x[:, :2], x[:, 7:] = own[:, :2], own[:, 2:4]
         x[1:, 2:4], x[:-1, 4:6] = own[:-1, :2], own[1:, :2]
