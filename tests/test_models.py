@@ -227,3 +227,40 @@ def test_streamed_scores_equal_batch_scores(spark, tmp_path):
     rejects = read_rejected(spark, out)
     assert rejects.count() == rejected.count() > 0 and rejects.agg(F.max("n_copies")).first()[0] > 1
     assert rejects.exceptAll(rejected.select(*rejects.columns)).count() == 0
+
+
+def _plain_class_tree(x, y, weight, depth):
+    """Class shares of each row's leaf by trying every split of every node."""
+    def impurity(rows):
+        mass = np.bincount(y[rows], minlength=len(weight)) * weight
+        return (mass**2).sum() / mass.sum(), mass / mass.sum()
+
+    def grow(rows, left):
+        best = (1e-9, None)
+        for j in range(x.shape[1]) if left else []:
+            for cut in np.unique(x[rows, j])[:-1]:
+                a, b = rows[x[rows, j] <= cut], rows[x[rows, j] > cut]
+                gain = impurity(a)[0] + impurity(b)[0] - impurity(rows)[0]
+                if gain > best[0] + 1e-9:
+                    best = (gain, (a, b))
+        if best[1] is None:
+            out[rows] = impurity(rows)[1]
+        else:
+            grow(best[1][0], left - 1), grow(best[1][1], left - 1)
+
+    out = np.zeros((len(y), len(weight)))
+    grow(np.arange(len(y)), depth)
+    return out
+
+
+def test_class_trees_equal_a_search_over_all_splits():
+    from sparkrisk.operators.local_trees import Tree, grow_class_tree
+    rng = np.random.default_rng(6)
+    x, weight = np.stack([rng.permutation(120), rng.permutation(120)], axis=1), np.array([1.0, 2.5, 0.7])
+    y = (x[:, 0] > 50).astype(int) + (x[:, 1] + rng.integers(0, 30, 120) > 70)
+    tree = grow_class_tree(x, y, weight, np.ones(120, dtype=np.int64), 2, 3, 2, 1, rng)
+    assert np.allclose(tree.predict(x), _plain_class_tree(x, y, weight, 3))
+    packed = tree.pack()
+    assert len(packed) < 30 * len(tree.feature) + 8  # large forests must fit the driver
+    again = Tree.unpack(packed)
+    assert (again.predict(x) == tree.predict(x)).all() and (again.left == tree.left).all() and (again.gain == tree.gain).all()
