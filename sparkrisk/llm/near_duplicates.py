@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkrisk.llm.set_links import linked_groups, shingles
-from sparkrisk.llm.words import mix
+from sparkrisk.llm.words import mix, word_hashes
 from sparkrisk.session import checkpoint_root, new_run_dir, share_package
 
 REGISTERS = 128
@@ -63,7 +63,7 @@ def estimate(left: Column, right: Column, n_left: Column, n_right: Column) -> Co
 
 def _sketches(width: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
+        known = word_hashes()
         for rows in batches:
             out = []
             for text in rows["text"]:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkrisk.llm.components import components
-from sparkrisk.llm.words import hash_words, mix, words
+from sparkrisk.llm.words import hash_words, mix, word_hashes, words
 
 #: Parts that a join is cut into where one key may hold a large share of the rows.
 WAYS = 16
@@ -43,7 +43,7 @@ def shingles(text: bytes | None, width: int, known: dict[bytes, int]) -> np.ndar
 
 def _sets(width: int):
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[bytes, int] = {}
+        known = word_hashes()
         for rows in batches:
             for i in range(0, len(rows), 500):
                 part = rows.iloc[i:i + 500]

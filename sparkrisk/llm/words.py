@@ -27,6 +27,11 @@ def words(text: bytes | None) -> list[bytes]:
     return text.split() if text else []
 
 
+def word_hashes() -> dict[bytes, int]:
+    """The hashes that this process remembers between tasks, for :func:`hash_words`."""
+    return held_by_worker("word hashes", dict)
+
+
 def hash_words(terms: list[bytes], known: dict[bytes, int], limit: int = 400_000) -> np.ndarray:
     """64-bit hashes of ``terms``. ``known`` remembers hashes between calls and is
     emptied when it holds ``limit`` of them, which bounds memory, not results."""
