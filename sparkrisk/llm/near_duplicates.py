@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sparkrisk.llm.set_links import linked_groups, shingles
 from sparkrisk.llm.words import mix, word_hashes
-from sparkrisk.session import checkpoint_root, new_run_dir, share_package
+from sparkrisk.session import checkpoint_root, new_run_dir, share_package, small_batches
 
 REGISTERS = 128
 #: Registers in a band. Of pairs at a similarity of 0.8, 5 in 10^8 share no band.
@@ -89,7 +89,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
     folder = new_run_dir(spark, "near-duplicates")
 
     def written(name: str, df: DataFrame) -> DataFrame:
-        df.write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            df.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
 
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))

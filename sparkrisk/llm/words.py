@@ -32,7 +32,7 @@ def word_hashes() -> dict[bytes, int]:
     return held_by_worker("word hashes", dict)
 
 
-def hash_words(terms: list[bytes], known: dict[bytes, int], limit: int = 400_000) -> np.ndarray:
+def hash_words(terms: list[bytes], known: dict[bytes, int], limit: int = 100_000) -> np.ndarray:
     """64-bit hashes of ``terms``. ``known`` remembers hashes between calls and is
     emptied when it holds ``limit`` of them, which bounds memory, not results."""
     if len(known) > limit:
