@@ -264,3 +264,12 @@ def test_class_trees_equal_a_search_over_all_splits():
     assert len(packed) < 30 * len(tree.feature) + 8  # large forests must fit the driver
     again = Tree.unpack(packed)
     assert (again.predict(x) == tree.predict(x)).all() and (again.left == tree.left).all() and (again.gain == tree.gain).all()
+
+
+def test_predictions_share_one_copy_of_a_model(spark, monkeypatch):
+    rows = _learning_rows(spark, 200)
+    model = fit_stumps(rows, ["a", "b"], rounds=3)
+    sent, broadcast = [], type(spark.sparkContext).broadcast
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
+    assert model.predict(rows).count() == model.predict(rows.limit(10)).count() + 190
+    assert len(sent) == 1
