@@ -23,6 +23,8 @@ from sparkrisk.llm.words import hash_words, mix, word_hashes, words
 
 #: Parts that a join is cut into where one key may hold a large share of the rows.
 WAYS = 16
+#: Words that two blocks of sets are compared on at a time, which bounds memory.
+STRIP = 4096
 
 
 def shingles(text: bytes | None, width: int, known: dict[bytes, int]) -> np.ndarray:
@@ -57,19 +59,27 @@ def _exact_links(percent: int):
     def run(rows: pd.DataFrame, columns: pd.DataFrame) -> pd.DataFrame:
         if rows.empty or columns.empty:
             return pd.DataFrame({"a": [], "b": []})
-        words = np.unique(np.concatenate(rows["items"].to_list()))
-
-        def table(items: pd.Series) -> np.ndarray:
-            out = np.zeros((len(items), len(words)), dtype=np.float32)
-            for i, x in enumerate(items):
-                at = np.minimum(np.searchsorted(words, x), len(words) - 1)
-                out[i, at[words[at] == x]] = 1
-            return out
-
-        left, common = table(rows["items"]), []
-        for i in range(0, len(columns), 64):
-            common.append(left @ table(columns["items_b"].iloc[i:i + 64]).T)
-        common = np.concatenate(common, axis=1)
+        words = np.intersect1d(*(np.concatenate(items.to_list()) for items in (rows["items"], columns["items_b"])))
+        if not len(words):
+            return pd.DataFrame({"a": [], "b": []})
+
+        def places(items: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+            """Set and word of every item that is among ``words``, by word."""
+            found, owner = np.concatenate(items.to_list()), np.repeat(np.arange(len(items)), items.str.len())
+            at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+            hits = np.flatnonzero(words[at] == found)
+            hits = hits[np.argsort(at[hits])]
+            return owner[hits], at[hits]
+
+        sides = [(len(items), *places(items)) for items in (rows["items"], columns["items_b"])]
+        common = np.zeros((len(rows), len(columns)), dtype=np.float32)
+        for first in range(0, len(words), STRIP):
+            strips = []
+            for count, owner, at in sides:
+                part = slice(*np.searchsorted(at, (first, first + STRIP)))
+                strips.append(np.zeros((count, STRIP), dtype=np.float32))
+                strips[-1][owner[part], at[part] - first] = 1
+            common += strips[0] @ strips[1].T
         union = np.add.outer(rows["items"].str.len().to_numpy(), columns["items_b"].str.len().to_numpy()) - common
         i, j = np.nonzero(common * 100 >= union * percent)
         a, b = rows["id"].to_numpy()[i], columns["id_b"].to_numpy()[j]

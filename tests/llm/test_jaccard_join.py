@@ -1,11 +1,14 @@
 """Similar documents by shared signatures, held against a comparison of all pairs."""
 
 import random
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from sparkrisk.llm.jaccard_join import signatures, similar_documents
+from sparkrisk.llm.set_links import _exact_links
 from tests.llm.test_table_operators import _groups
 
 
@@ -60,3 +63,18 @@ def test_groups_equal_brute_force(spark):
     assert {i: r.component_id for i, r in found.items()} == want
     assert [found[i].n_shingles for i in range(len(texts))] == [len(s) for s in sets]
     assert similar_documents(df.limit(0)).count() == 0
+
+
+def test_blocks_of_long_sets_are_compared_in_little_memory():
+    rng = np.random.default_rng(19)
+    base = [np.unique(rng.integers(0, 1 << 62, 10_000)) for _ in range(64)]
+    rows = pd.DataFrame({"id": range(64), "items": base})
+    columns = pd.DataFrame({"id_b": range(64, 128), "items_b": [x[i * 50:] for i, x in enumerate(base)]})
+    size = sum(x.nbytes for x in base)
+    tracemalloc.start()
+    found = _exact_links(80)(rows, columns)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(found["a"], found["b"], strict=True)) == [
+        (i, 64 + i) for i, x in enumerate(base) if 100 * (len(x) - i * 50) >= 80 * len(x)]
+    assert peak < 20 * size
