@@ -273,3 +273,27 @@ def test_predictions_share_one_copy_of_a_model(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "broadcast", lambda self, value: sent.append(value) or broadcast(self, value))
     assert model.predict(rows).count() == model.predict(rows.limit(10)).count() + 190
     assert len(sent) == 1
+
+
+def _peak_bytes(work) -> int:
+    import tracemalloc
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize("leaf", [1, 3])
+def test_class_trees_of_coarse_and_fine_features_take_little_memory(leaf):
+    """Tasks that grow trees side by side share the machine's caches."""
+    from sparkrisk.operators.local_trees import grow_class_tree
+    rng = np.random.default_rng(3)
+    n = 20_000
+    x = np.stack([rng.permutation(n) if j % 2 else rng.integers(0, 5, n) for j in range(6)]).astype(np.int32).T
+    y = (x[:, 1] > n / 2).astype(np.int64) + (x[:, 2] > 2)
+    trees = []
+    peak = _peak_bytes(lambda: trees.append(grow_class_tree(x, y, np.ones(3), np.ones(n, dtype=np.int64), 6, 12, 2, leaf, rng)))
+    assert (trees[0].predict(x).argmax(axis=1) == y).all()
+    assert peak < 300 * n
