@@ -297,3 +297,10 @@ def test_class_trees_of_coarse_and_fine_features_take_little_memory(leaf):
     peak = _peak_bytes(lambda: trees.append(grow_class_tree(x, y, np.ones(3), np.ones(n, dtype=np.int64), 6, 12, 2, leaf, rng)))
     assert (trees[0].predict(x).argmax(axis=1) == y).all()
     assert peak < 300 * n
+
+
+def test_boosted_trees_with_many_nodes_take_little_memory():
+    rng = np.random.default_rng(4)
+    x = rng.random((20_000, 8))
+    y = ((x[:, 0] > 0.5).astype(int) + (rng.random(len(x)) > 0.6)).astype(np.int64)
+    assert _peak_bytes(lambda: fit_local_boost(x, y, 3, rounds=1, depth=8, bins=256)) < 750 * len(x)
