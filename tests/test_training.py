@@ -53,3 +53,21 @@ def test_a_stopped_run_goes_on_where_it_was(spark, tmp_path, monkeypatch):
             m.setattr(training, done, stop)
         found = start("stopped")
     assert found == start("whole")
+
+
+def test_stages_do_not_broadcast_tables_for_their_small_files(spark, tmp_path):
+    """A column of equal values takes next to no room in a file, however many rows it has."""
+    from pyspark.sql import functions as F
+    from sparkrisk.plans.runs import Run
+    spark.range(0, 300_000, 1, 1).withColumn("text", F.repeat(F.lit("x"), 200)).write.parquet(f"{tmp_path}/rows")
+    rows, plans = spark.read.parquet(f"{tmp_path}/rows"), []
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def build():
+        joined = rows.join(rows.withColumnRenamed("text", "other"), "id")
+        plans.append(joined._jdf.queryExecution().executedPlan().toString())
+        return joined.limit(5)
+
+    assert Run(spark, f"{tmp_path}/run").table("joined", build).count() == 5
+    assert "BroadcastHashJoin" not in plans[0] and "SortMergeJoin" in plans[0]
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == before
