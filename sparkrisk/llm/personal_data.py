@@ -12,7 +12,7 @@ from __future__ import annotations
 import random
 import re
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +47,8 @@ CONTEXT = {
 }
 _WORDS = {w: i for i, words in enumerate(CONTEXT.values()) for w in words.split()}
 THRESHOLD = 0.9
+#: Texts that are searched and returned at once.
+PART = 500
 
 
 def luhn(digits: str) -> bool:
@@ -187,14 +189,21 @@ def redact(text: str, spans: list[tuple[str, int, int]]) -> str:
     return "".join(out) + text[at:]
 
 
+def in_parts(batches: Iterable[pd.Series], work: Callable[[pd.Series], list]) -> Iterator[pd.Series]:
+    """What ``work`` makes of each text, a few texts at a time, so that the results of a
+    large batch are never held all at once."""
+    for batch in batches:
+        for first in range(0, len(batch), PART):
+            yield pd.Series(work(batch.iloc[first:first + PART]), dtype=object)
+
+
 def personal_data(text: Column) -> Column:
     """Spans of personal data, as an array of kind, start and end."""
     share_package(SparkSession.active())
 
     @F.pandas_udf("array<struct<kind:string, start:int, end:int>>")
-    def find(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in find_personal_data(texts)],
-                         dtype=object)
+    def find(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        return in_parts(texts, lambda part: [[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in find_personal_data(part)])
 
     return find(text)
 
@@ -205,9 +214,8 @@ def redacted(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def replace(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series([None if t is None else redact(t, s) for t, s in
-                             zip(batch, find_personal_data(batch), strict=True)], dtype=object)
+        return in_parts(texts, lambda part: [None if t is None else redact(t, s) for t, s in
+                                             zip(part, find_personal_data(part), strict=True)])
 
     return replace(text)
 
