@@ -304,3 +304,12 @@ def test_boosted_trees_with_many_nodes_take_little_memory():
     x = rng.random((20_000, 8))
     y = ((x[:, 0] > 0.5).astype(int) + (rng.random(len(x)) > 0.6)).astype(np.int64)
     assert _peak_bytes(lambda: fit_local_boost(x, y, 3, rounds=1, depth=8, bins=256)) < 750 * len(x)
+
+
+def test_stable_order_keeps_equal_keys_as_they_come():
+    from sparkrisk.operators.local_trees import stable_order
+    rng = np.random.default_rng(8)
+    for most in (1, 50, 2**40, 2**62):
+        key = rng.integers(0, most, 5000)
+        assert (stable_order(key) == np.argsort(key, kind="stable")).all()
+    assert len(stable_order(np.empty(0, dtype=np.int64))) == 0
